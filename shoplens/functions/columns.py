@@ -17,7 +17,6 @@ from shoplens.schemas import MONEY, RATE
 # The three funnel stages, in funnel order. Event types are compared case-sensitively.
 FUNNEL_STAGES = ("view", "cart", "purchase")
 
-_CENT = F.lit(Decimal("0.01"))
 
 
 def _col(c) -> Column:
@@ -57,7 +56,7 @@ def _div_half_away(num: Column, den: Column) -> Column:
 
 
 def _hundredths_to_rate(hundredths: Column, dtype=RATE) -> Column:
-    return (hundredths.cast("decimal(20,0)") * _CENT).cast(dtype)
+    return (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(dtype)
 
 
 def percent(num, den) -> Column:
@@ -120,3 +119,26 @@ def category_label(level_1, level_2) -> Column:
 def brand_label(brand_name) -> Column:
     """The brand name, or 'Unknown' when null or empty."""
     return F.coalesce(present_text(brand_name), F.lit("Unknown"))
+
+
+# DuckDB text of the same exact rounding, used by the reference SQL of the queries:
+# ``num * scale / den`` rounded half away from zero to two places, 0 unless den > 0.
+def sql_rate(num: str, den: str, scale: int = 100) -> str:
+    n = f"CAST({num} AS HUGEINT)"
+    d = f"CAST({den} AS HUGEINT)"
+    h = f"sign({n}) * ((abs({n}) * {200 * scale} + {d}) // (2 * {d}))"
+    return f"CASE WHEN {d} > 0 THEN CAST(CAST({h} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END"
+
+
+def sql_percent(num: str, den: str) -> str:
+    return f"coalesce({sql_rate(num, den)}, CAST(0 AS DECIMAL(18,2)))"
+
+
+def sql_mean_cents(total: str, n: str, dtype: str = "DECIMAL(10,2)") -> str:
+    cents = f"CAST(({total}) * 100 AS HUGEINT)"
+    h = f"sign({cents}) * ((abs({cents}) * 2 + {n}) // (2 * {n}))"
+    return f"CASE WHEN {n} > 0 THEN CAST(CAST({h} AS DECIMAL(38,0)) * 0.01 AS {dtype}) END"
+
+
+def sql_session_key(uuid: str, user: str) -> str:
+    return f"('0x' || substr(md5({uuid} || CAST({user} AS VARCHAR)), 1, 15))::BIGINT"

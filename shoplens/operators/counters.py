@@ -78,3 +78,39 @@ def user_totals(users: DataFrame) -> DataFrame:
         F.sum("total_purchases").cast("long").alias("total_purchases"),
         F.count(F.lit(1)).alias("total_users"),
         F.count_if(F.col("total_purchases") > 0).alias("users_with_purchases"))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the counter queries.
+
+PRODUCT_COUNTERS_SQL = """
+SELECT p.product_id, CAST(coalesce(c.v, 0) AS BIGINT) AS total_views, CAST(coalesce(c.c, 0) AS BIGINT) AS total_carts,
+       CAST(coalesce(c.p, 0) AS BIGINT) AS total_purchases
+FROM product_state p LEFT JOIN (
+  SELECT product_id, count(*) FILTER (WHERE event_type = 'view') AS v, count(*) FILTER (WHERE event_type = 'cart') AS c,
+         count(*) FILTER (WHERE event_type = 'purchase') AS p FROM shop_events GROUP BY product_id) c
+ON c.product_id = p.product_id
+"""
+
+ACCUMULATE_PRODUCT_COUNTERS_SQL = """
+SELECT p.product_id, p.category_id, p.brand_id, p.current_price,
+       CAST(p.total_views + coalesce(c.v, 0) AS BIGINT) AS total_views,
+       CAST(p.total_carts + coalesce(c.c, 0) AS BIGINT) AS total_carts,
+       CAST(p.total_purchases + coalesce(c.p, 0) AS BIGINT) AS total_purchases
+FROM product_state p LEFT JOIN (
+  SELECT product_id, count(*) FILTER (WHERE event_type = 'view') AS v, count(*) FILTER (WHERE event_type = 'cart') AS c,
+         count(*) FILTER (WHERE event_type = 'purchase') AS p FROM shop_events
+  WHERE event_time >= TIMESTAMP '2019-10-01' AND event_time < TIMESTAMP '2019-11-01' GROUP BY product_id) c
+ON c.product_id = p.product_id
+"""
+
+PRODUCT_TOTALS_SQL = """
+SELECT CAST(sum(total_views) AS BIGINT) AS total_views, CAST(sum(total_carts) AS BIGINT) AS total_carts,
+       CAST(sum(total_purchases) AS BIGINT) AS total_purchases, count(*) AS product_count FROM product_state
+"""
+
+USER_TOTALS_SQL = """
+SELECT CAST(sum(total_sessions) AS BIGINT) AS total_sessions, CAST(sum(total_events) AS BIGINT) AS total_events,
+       CAST(sum(total_purchases) AS BIGINT) AS total_purchases, count(*) AS total_users,
+       count(*) FILTER (WHERE total_purchases > 0) AS users_with_purchases FROM user_state
+"""

@@ -179,3 +179,109 @@ def dimension_counts(events: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("product_id").alias("products"),
     )
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the dimension queries, over tables named as stored.
+
+BUILD_BRANDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY brand) AS INTEGER) AS brand_id, brand AS brand_name
+FROM (SELECT DISTINCT brand FROM shop_events WHERE brand IS NOT NULL AND brand <> '')
+"""
+
+BUILD_CATEGORIES_SQL = """
+WITH c AS (SELECT category_code, min(event_time) AS ft FROM shop_events
+           WHERE category_code IS NOT NULL GROUP BY category_code),
+n AS (SELECT CAST(row_number() OVER (ORDER BY ft, category_code) AS INTEGER) AS category_id, category_code FROM c)
+SELECT category_id, category_code, string_split(category_code, '.')[1] AS category_level_1,
+       string_split(category_code, '.')[2] AS category_level_2, string_split(category_code, '.')[3] AS category_level_3
+FROM n
+UNION ALL
+SELECT CAST((SELECT count(*) FROM n) + 1 AS INTEGER), NULL, NULL, NULL, NULL
+"""
+
+BUILD_USERS_SQL = """
+SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen FROM shop_events GROUP BY user_id
+"""
+
+_FIRST_MONTH_EVENTS = """
+e AS (SELECT *, strftime(event_time, '%Y-%m') AS m FROM shop_events),
+f AS (SELECT product_id, min(m) AS fm FROM e GROUP BY product_id),
+x AS (SELECT e.* FROM e JOIN f ON e.product_id = f.product_id AND e.m = f.fm)"""
+
+
+def _describe_products_sql(src: str) -> str:
+    from shoplens.functions.columns import sql_mean_cents
+    return f"""
+SELECT product_id,
+  (min({{'t': event_time, 'v': category_code}}) FILTER (WHERE category_code IS NOT NULL)).v AS category_code,
+  (min({{'t': event_time, 'v': brand}}) FILTER (WHERE brand IS NOT NULL)).v AS brand,
+  {sql_mean_cents('sum(price)', 'count(price)')} AS current_price
+FROM {src} GROUP BY product_id"""
+
+
+BUILD_PRODUCTS_SQL = "WITH" + _FIRST_MONTH_EVENTS + _describe_products_sql("x")
+
+BUILD_PRODUCTS_ALL_SQL = _describe_products_sql("shop_events")
+
+_KEYED_PRODUCTS = f"""WITH {_FIRST_MONTH_EVENTS.strip()},
+p AS ({_describe_products_sql('x')}),
+k AS (SELECT p.*, coalesce(c.category_id, (SELECT min(category_id) FROM category_state WHERE category_code IS NULL)) AS category_id,
+             b.brand_id AS brand_id
+      FROM p LEFT JOIN category_state c ON c.category_code = p.category_code
+             LEFT JOIN brand_state b ON b.brand_name = p.brand)"""
+
+RESOLVE_PRODUCT_KEYS_SQL = _KEYED_PRODUCTS + """
+SELECT product_id, CAST(category_id AS INTEGER) AS category_id, CAST(brand_id AS INTEGER) AS brand_id FROM k
+"""
+
+ENRICH_PRODUCTS_SQL = """
+SELECT p.*, b.brand_name, c.category_level_1, c.category_level_2, c.category_level_3
+FROM product_state p LEFT JOIN brand_state b ON b.brand_id = p.brand_id
+LEFT JOIN category_state c ON c.category_id = p.category_id
+"""
+
+LABEL_PRODUCTS_SQL = """
+SELECT p.product_id, 'Product ' || CAST(p.product_id AS VARCHAR) AS product_name,
+  CASE WHEN coalesce(c.category_level_1, '') <> '' AND coalesce(c.category_level_2, '') <> ''
+         THEN c.category_level_1 || '/' || c.category_level_2
+       WHEN coalesce(c.category_level_1, '') <> '' THEN c.category_level_1
+       WHEN coalesce(c.category_level_2, '') <> '' THEN c.category_level_2
+       ELSE 'Uncategorized' END AS category,
+  CASE WHEN coalesce(b.brand_name, '') <> '' THEN b.brand_name ELSE 'Unknown' END AS brand
+FROM product_state p LEFT JOIN brand_state b ON b.brand_id = p.brand_id
+LEFT JOIN category_state c ON c.category_id = p.category_id
+"""
+
+
+def _normalize_events_sql() -> str:
+    from shoplens.functions.columns import sql_session_key
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY e.event_time NULLS FIRST, e.user_id NULLS FIRST, e.user_session NULLS FIRST,
+         e.product_id NULLS FIRST, e.event_type NULLS FIRST, e.price NULLS FIRST, e.brand NULLS FIRST,
+         e.category_code NULLS FIRST) AS BIGINT) AS event_id,
+  e.event_time, e.event_type, e.product_id,
+  CAST(coalesce(c.category_id, (SELECT min(category_id) FROM category_state WHERE category_code IS NULL)) AS INTEGER) AS category_id,
+  CAST(b.brand_id AS INTEGER) AS brand_id, e.price, e.user_id,
+  CASE WHEN e.user_session IS NOT NULL THEN {sql_session_key('e.user_session', 'e.user_id')} END AS session_id
+FROM shop_events e LEFT JOIN category_state c ON c.category_code = e.category_code
+LEFT JOIN brand_state b ON b.brand_name = e.brand
+"""
+
+
+NORMALIZE_EVENTS_SQL = _normalize_events_sql()
+
+DIMENSION_COUNTS_SQL = """
+SELECT count(DISTINCT CASE WHEN brand <> '' THEN brand END) AS brands, count(DISTINCT category_code) AS categories,
+       count(DISTINCT user_id) AS users, count(DISTINCT product_id) AS products FROM shop_events
+"""
+
+LOAD_DIMENSIONS_SQL = _KEYED_PRODUCTS.replace(
+    "FROM p LEFT JOIN category_state c ON c.category_code = p.category_code\n"
+    "             LEFT JOIN brand_state b ON b.brand_name = p.brand)",
+    "FROM p LEFT JOIN (" + BUILD_CATEGORIES_SQL + ") c ON c.category_code = p.category_code\n"
+    "             LEFT JOIN (" + BUILD_BRANDS_SQL + ") b ON b.brand_name = p.brand)").replace(
+    "(SELECT min(category_id) FROM category_state WHERE category_code IS NULL)",
+    "(SELECT count(DISTINCT category_code) + 1 FROM shop_events)") + """
+SELECT product_id, CAST(category_id AS INTEGER) AS category_id, CAST(brand_id AS INTEGER) AS brand_id, current_price FROM k
+"""

@@ -72,3 +72,52 @@ def merge_users(users: DataFrame, period_events: DataFrame) -> DataFrame:
     return merged.select(
         "user_id", "first_seen", "last_seen",
         *[F.when(F.col("_known"), F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in _USER_COUNTERS])
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the incremental merges.
+
+MERGE_USERS_SQL = """
+WITH d AS (SELECT user_id, min(event_time) AS f, max(event_time) AS l FROM shop_events
+           WHERE event_time >= TIMESTAMP '2019-10-01' AND event_time < TIMESTAMP '2019-11-01' GROUP BY user_id)
+SELECT coalesce(u.user_id, d.user_id) AS user_id,
+       CASE WHEN u.first_seen IS NULL THEN d.f WHEN d.f IS NULL THEN u.first_seen ELSE least(u.first_seen, d.f) END AS first_seen,
+       CASE WHEN u.last_seen IS NULL THEN d.l WHEN d.l IS NULL THEN u.last_seen ELSE greatest(u.last_seen, d.l) END AS last_seen,
+       CAST(CASE WHEN u.user_id IS NULL THEN 0 ELSE u.total_sessions END AS BIGINT) AS total_sessions,
+       CAST(CASE WHEN u.user_id IS NULL THEN 0 ELSE u.total_events END AS BIGINT) AS total_events,
+       CAST(CASE WHEN u.user_id IS NULL THEN 0 ELSE u.total_purchases END AS BIGINT) AS total_purchases
+FROM user_state u FULL JOIN d ON d.user_id = u.user_id
+"""
+
+INSERT_NEW_BRANDS_SQL = """
+SELECT brand_id, brand_name FROM brand_state
+UNION ALL
+SELECT CAST((SELECT coalesce(max(brand_id), 0) FROM brand_state) + row_number() OVER (ORDER BY brand) AS INTEGER), brand
+FROM (SELECT DISTINCT brand FROM shop_events WHERE brand IS NOT NULL AND brand <> ''
+      AND brand NOT IN (SELECT brand_name FROM brand_state WHERE brand_name IS NOT NULL))
+"""
+
+INSERT_NEW_CATEGORIES_SQL = """
+WITH n AS (SELECT category_code, min(event_time) AS ft FROM shop_events WHERE category_code IS NOT NULL
+           AND category_code NOT IN (SELECT category_code FROM category_state WHERE category_code IS NOT NULL)
+           GROUP BY category_code)
+SELECT category_id, category_code, category_level_1, category_level_2, category_level_3 FROM category_state
+UNION ALL
+SELECT CAST((SELECT coalesce(max(category_id), 0) FROM category_state) + row_number() OVER (ORDER BY ft, category_code) AS INTEGER),
+       category_code, string_split(category_code, '.')[1], string_split(category_code, '.')[2],
+       string_split(category_code, '.')[3]
+FROM n
+"""
+
+
+def _insert_new_products_sql() -> str:
+    from shoplens.operators.dimensions import RESOLVE_PRODUCT_KEYS_SQL
+    keyed = RESOLVE_PRODUCT_KEYS_SQL.replace(
+        "SELECT product_id, CAST(category_id AS INTEGER) AS category_id, CAST(brand_id AS INTEGER) AS brand_id FROM k",
+        "SELECT product_id, CAST(category_id AS INTEGER) AS category_id, CAST(brand_id AS INTEGER) AS brand_id, "
+        "current_price, CAST(0 AS BIGINT) AS total_views, CAST(0 AS BIGINT) AS total_carts, "
+        "CAST(0 AS BIGINT) AS total_purchases FROM k WHERE product_id NOT IN (SELECT product_id FROM product_state)")
+    return f"SELECT * FROM product_state UNION ALL SELECT * FROM ({keyed})"
+
+
+INSERT_NEW_PRODUCTS_SQL = _insert_new_products_sql()

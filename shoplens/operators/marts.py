@@ -157,3 +157,76 @@ def daily_brand_stats(events: DataFrame, brands: DataFrame) -> DataFrame:
     names = broadcast_if_small(brands.select("brand_name").where(F.col("brand_name").isNotNull()).distinct())
     return daily.join(names, "brand_name", "left_semi").select(
         "date", "brand_name", "views", "carts", "purchases")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the marts.
+
+_FUNNEL_MONTHS = """
+SELECT strftime(event_time, '%Y-%m') AS event_month, event_type, count(*) AS event_count,
+       count(DISTINCT user_id) AS unique_users, count(DISTINCT product_id) AS unique_products
+FROM shop_events WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY 1, 2"""
+
+FUNNEL_BY_MONTH_SQL = _FUNNEL_MONTHS
+
+SALES_FUNNEL_SQL = f"""
+SELECT event_type, CAST(sum(event_count) AS BIGINT) AS event_count, CAST(sum(unique_users) AS BIGINT) AS unique_users,
+       CAST(sum(unique_products) AS BIGINT) AS unique_products FROM ({_FUNNEL_MONTHS}) GROUP BY event_type
+"""
+
+SALES_FUNNEL_GLOBAL_SQL = """
+SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       count(DISTINCT product_id) AS unique_products
+FROM shop_events WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY event_type
+"""
+
+
+def _leaderboards_sql():
+    from shoplens.functions.columns import sql_percent
+    enrich = """FROM product_state p LEFT JOIN brand_state b ON b.brand_id = p.brand_id
+LEFT JOIN category_state c ON c.category_id = p.category_id"""
+    conv = f"""
+SELECT p.product_id, p.brand_id, b.brand_name, p.category_id, c.category_level_1, c.category_level_2, p.current_price,
+       p.total_views, p.total_carts, p.total_purchases,
+       {sql_percent('p.total_purchases', 'p.total_views')} AS conversion_rate,
+       {sql_percent('p.total_carts', 'p.total_views')} AS cart_rate
+{enrich} WHERE p.total_views >= 100
+ORDER BY conversion_rate DESC, p.total_purchases DESC, p.product_id LIMIT 1000
+"""
+    aband = f"""
+SELECT p.product_id, p.brand_id, b.brand_name, p.category_id, c.category_level_1, c.category_level_2, p.current_price,
+       p.total_carts, p.total_purchases, CAST(p.total_carts - p.total_purchases AS BIGINT) AS abandoned_count,
+       {sql_percent('p.total_carts - p.total_purchases', 'p.total_carts')} AS abandonment_rate
+{enrich} WHERE p.total_carts > 10
+ORDER BY abandoned_count DESC, p.product_id LIMIT 1000
+"""
+    return conv, aband
+
+
+PRODUCT_CONVERSION_SQL, ABANDONED_CARTS_SQL = _leaderboards_sql()
+
+BRAND_DAILY_SQL = """
+SELECT CAST(event_time AS DATE) AS date, brand,
+       count(*) FILTER (WHERE event_type = 'view') AS views, count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(DISTINCT user_id) AS unique_users,
+       CAST(sum(CASE WHEN event_type = 'purchase' THEN price ELSE 0 END) AS DECIMAL(20,2)) AS revenue
+FROM shop_events WHERE brand IS NOT NULL GROUP BY 1, 2"""
+
+BRAND_TRENDS_SQL = f"""
+SELECT t.date, t.brand, CAST(b.brand_id AS INTEGER) AS brand_id, t.views, t.carts, t.purchases, t.unique_users, t.revenue
+FROM ({BRAND_DAILY_SQL}) t LEFT JOIN brand_state b ON b.brand_name = t.brand
+"""
+
+DAILY_PRODUCT_STATS_SQL = """
+SELECT CAST(event_time AS DATE) AS date, product_id,
+       count(*) FILTER (WHERE event_type = 'view') AS views, count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM shop_events GROUP BY 1, 2
+"""
+
+DAILY_BRAND_STATS_SQL = """
+SELECT CAST(e.event_time AS DATE) AS date, e.brand AS brand_name,
+       count(*) FILTER (WHERE e.event_type = 'view') AS views, count(*) FILTER (WHERE e.event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE e.event_type = 'purchase') AS purchases
+FROM shop_events e WHERE e.brand IN (SELECT brand_name FROM brand_state) GROUP BY 1, 2
+"""

@@ -104,3 +104,46 @@ def mart_inventory(store, names) -> DataFrame:
     if not parts:
         return store.spark.createDataFrame([], "mart_name string, row_count bigint, size_bytes bigint")
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the checks.
+
+PARTITION_COUNTS_SQL = """
+WITH c AS (SELECT strftime(event_time, '%Y-%m') AS event_month, count(*) AS n FROM shop_events GROUP BY 1),
+l AS (SELECT unnest(['2019-10', '2019-11', '2019-12', '2020-01', '2020-02', '2020-03', '2020-04']) AS event_month)
+SELECT coalesce(l.event_month, c.event_month) AS event_month, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM l FULL JOIN c ON c.event_month = l.event_month
+"""
+
+SCAN_EVENT_MONTHS_SQL = """
+SELECT *, strftime(event_time, '%Y-%m') AS event_month FROM shop_events
+WHERE strftime(event_time, '%Y-%m') IN ('2019-11', '2020-02')
+"""
+
+
+def _check_keys_sql() -> str:
+    def nulls(t, k):
+        return f"SELECT '{t}' AS table_name, 'null_key' AS check_name, count(*) FILTER (WHERE {k} IS NULL) AS violations FROM {t}"
+
+    def dups(t, k, name="duplicate_key"):
+        return (f"SELECT '{t}', '{name}', count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL "
+                f"GROUP BY {k} HAVING count(*) > 1)")
+
+    def orphans(t, fk, parent, pk, name):
+        return (f"SELECT '{t}', '{name}', count(*) FROM {t} WHERE {fk} IS NOT NULL "
+                f"AND {fk} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL)")
+    parts = [nulls("brand_state", "brand_id"), dups("brand_state", "brand_id"),
+             dups("brand_state", "brand_name", "duplicate_name"),
+             nulls("category_state", "category_id"), dups("category_state", "category_id"),
+             nulls("user_state", "user_id"), dups("user_state", "user_id"),
+             nulls("product_state", "product_id"), dups("product_state", "product_id"),
+             orphans("product_state", "brand_id", "brand_state", "brand_id", "orphan_brand"),
+             orphans("product_state", "category_id", "category_state", "category_id", "orphan_category"),
+             nulls("session_state", "session_id"), dups("session_state", "session_id"),
+             orphans("session_state", "user_id", "user_state", "user_id", "orphan_user")]
+    return "SELECT table_name, check_name, CAST(violations AS BIGINT) AS violations FROM (\n" + \
+        "\nUNION ALL ".join(parts) + "\n)"
+
+
+CHECK_KEYS_SQL = _check_keys_sql()

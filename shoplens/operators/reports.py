@@ -172,3 +172,62 @@ def write_payload(payload: DataFrame, path: str) -> DataFrame:
     """Write a one-row payload as a JSON text file and return what was written."""
     payload.coalesce(1).write.mode("errorifexists").text(path)
     return payload.sparkSession.read.text(path).select(F.col("value").alias("payload"))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports.
+
+def _reports_sql():
+    from shoplens.operators.marts import (
+        ABANDONED_CARTS_SQL, BRAND_DAILY_SQL, PRODUCT_CONVERSION_SQL, SALES_FUNNEL_SQL,
+    )
+    label = """'Product ' || CAST(product_id AS VARCHAR) AS product_name,
+  CASE WHEN coalesce(category_level_1, '') <> '' AND coalesce(category_level_2, '') <> ''
+         THEN category_level_1 || '/' || category_level_2
+       WHEN coalesce(category_level_1, '') <> '' THEN category_level_1
+       WHEN coalesce(category_level_2, '') <> '' THEN category_level_2
+       ELSE 'Uncategorized' END AS category,
+  CASE WHEN coalesce(brand_name, '') <> '' THEN brand_name ELSE 'Unknown' END AS brand"""
+    funnel = f"""
+SELECT CAST(CASE event_type WHEN 'view' THEN 1 WHEN 'cart' THEN 2 ELSE 3 END AS INTEGER) AS position,
+       event_type AS stage, event_count, unique_users FROM ({SALES_FUNNEL_SQL})
+"""
+    conv = f"""
+SELECT product_id, {label}, current_price AS price, total_views AS views, total_carts AS carts,
+       total_purchases AS purchases, conversion_rate
+FROM ({PRODUCT_CONVERSION_SQL}) ORDER BY conversion_rate DESC, total_purchases DESC, product_id LIMIT 20
+"""
+    aband = f"""
+SELECT product_id, {label}, current_price AS price, total_carts AS cart_adds, total_purchases AS purchases,
+       abandoned_count AS abandonment_count, abandonment_rate
+FROM ({ABANDONED_CARTS_SQL}) ORDER BY abandoned_count DESC, product_id LIMIT 20
+"""
+    brand_param = """(SELECT upper(brand) FROM (SELECT brand, count(*) AS n FROM shop_events WHERE brand IS NOT NULL
+   GROUP BY brand ORDER BY n DESC, brand LIMIT 1))"""
+    trend = f"""
+SELECT date, brand, views, carts, purchases, revenue, unique_users FROM ({BRAND_DAILY_SQL})
+WHERE lower(brand) = lower({brand_param}) AND date BETWEEN DATE '2019-11-15' AND DATE '2020-01-31'
+"""
+    totals = """
+SELECT brand, count(*) FILTER (WHERE event_type = 'purchase') AS total_purchases,
+       CAST(sum(CASE WHEN event_type = 'purchase' THEN price ELSE 0 END) AS DECIMAL(20,2)) AS total_revenue
+FROM shop_events WHERE brand IS NOT NULL GROUP BY brand
+"""
+    top = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_purchases DESC, brand) AS INTEGER) AS position, brand,
+       total_purchases, total_revenue FROM ({totals}) ORDER BY total_purchases DESC, brand LIMIT 10
+"""
+    coverage = """
+SELECT count(*) AS trend_rows, count(DISTINCT brand) AS brands, min(d) AS first_date, max(d) AS last_date
+FROM (SELECT DISTINCT CAST(event_time AS DATE) AS d, brand FROM shop_events WHERE brand IS NOT NULL)
+"""
+    preview = f"""
+SELECT CAST(row_number() OVER (ORDER BY date DESC, purchases DESC, brand) AS INTEGER) AS position,
+       date, brand, views, carts, purchases, unique_users
+FROM ({BRAND_DAILY_SQL}) ORDER BY date DESC, purchases DESC, brand LIMIT 10
+"""
+    return funnel, conv, aband, trend, totals, top, coverage, preview
+
+
+(FUNNEL_REPORT_SQL, TOP_CONVERTING_SQL, TOP_ABANDONED_SQL, BRAND_TREND_SQL, BRAND_TOTALS_SQL,
+ TOP_BRANDS_SQL, BRAND_TREND_COVERAGE_SQL, PREVIEW_BRAND_TRENDS_SQL) = _reports_sql()

@@ -12,9 +12,6 @@ from shoplens.functions import (
 )
 from shoplens.schemas import MONEY_SUM, SESSION_COLUMNS
 
-_ZERO_MONEY = F.lit(Decimal("0.00")).cast(MONEY_SUM)
-
-
 def _session_parts(events: DataFrame, keys) -> DataFrame:
     """Per-group start, end, count, purchase flag and purchase revenue."""
     is_purchase = F.col("event_type") == "purchase"
@@ -33,7 +30,7 @@ def _finish(df: DataFrame) -> DataFrame:
         "user_id", "session_start",
         F.col("session_duration_seconds").cast("long"),
         "event_count", "has_purchase",
-        F.coalesce(F.col("total_revenue"), _ZERO_MONEY).cast(MONEY_SUM).alias("total_revenue"),
+        F.coalesce(F.col("total_revenue"), F.lit(Decimal("0.00")).cast(MONEY_SUM)).cast(MONEY_SUM).alias("total_revenue"),
         "session_end",
     )
 
@@ -191,3 +188,85 @@ def session_duration_quantiles(sessions: DataFrame, accuracy: int = 10000) -> Da
         F.col("q")[0].cast("long").alias("p50"),
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the session queries.
+
+def _sessions_sql(duration: str) -> str:
+    from shoplens.functions.columns import sql_session_key
+    month = ", strftime(event_time, '%Y-%m') AS m" if duration == "max_part" else ", 'all' AS m"
+    return f"""
+WITH e AS (SELECT *{month} FROM shop_events WHERE user_session IS NOT NULL),
+p AS (SELECT user_session, user_id, m, min(event_time) AS s, max(event_time) AS t, count(*) AS n,
+             bool_or(event_type = 'purchase') AS hp, sum(CASE WHEN event_type = 'purchase' THEN price END) AS r
+      FROM e GROUP BY user_session, user_id, m)
+SELECT {sql_session_key('user_session', 'user_id')} AS session_id, user_id, min(s) AS session_start,
+       CAST(max(epoch(t) - epoch(s)) AS BIGINT) AS session_duration_seconds, CAST(sum(n) AS BIGINT) AS event_count,
+       bool_or(hp) AS has_purchase, CAST(coalesce(sum(r), 0) AS DECIMAL(20,2)) AS total_revenue, max(t) AS session_end
+FROM p GROUP BY user_session, user_id
+"""
+
+
+COMPUTE_SESSIONS_SQL = _sessions_sql("max_part")
+SESSION_SPANS_SQL = _sessions_sql("span")
+
+
+def _merge_sessions_sql(month_filter: str) -> str:
+    from shoplens.functions.columns import sql_session_key
+    return f"""
+WITH e AS (SELECT *, strftime(event_time, '%Y-%m') AS m FROM shop_events WHERE user_session IS NOT NULL {month_filter}),
+d AS (SELECT {sql_session_key('user_session', 'user_id')} AS session_id, user_id, min(event_time) AS session_start,
+             CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS session_duration_seconds,
+             count(*) AS event_count, bool_or(event_type = 'purchase') AS has_purchase,
+             coalesce(sum(CASE WHEN event_type = 'purchase' THEN price END), 0) AS total_revenue,
+             max(event_time) AS session_end, 1 AS side
+      FROM e GROUP BY user_session, user_id, m),
+u AS (SELECT session_id, user_id, session_start, session_duration_seconds, event_count, has_purchase,
+             total_revenue, session_end, 0 AS side FROM session_state UNION ALL SELECT * FROM d)
+SELECT session_id, (min({{'s': side, 'u': user_id}}) FILTER (WHERE user_id IS NOT NULL)).u AS user_id,
+       min(session_start) AS session_start, max(session_duration_seconds) AS session_duration_seconds,
+       CAST(sum(event_count) AS BIGINT) AS event_count, bool_or(has_purchase) AS has_purchase,
+       CAST(sum(total_revenue) AS DECIMAL(20,2)) AS total_revenue, max(session_end) AS session_end
+FROM u GROUP BY session_id
+"""
+
+
+MERGE_SESSIONS_SQL = _merge_sessions_sql("AND event_time >= TIMESTAMP '2019-10-01' AND event_time < TIMESTAMP '2019-11-01'")
+FOLD_MONTHS_INTO_SESSIONS_SQL = _merge_sessions_sql("")
+
+
+def _collisions_sql() -> str:
+    from shoplens.functions.columns import sql_session_key
+    return f"""
+SELECT session_id, count(*) AS pair_count FROM (
+  SELECT DISTINCT user_session, user_id, {sql_session_key('user_session', 'user_id')} AS session_id
+  FROM shop_events WHERE user_session IS NOT NULL) GROUP BY session_id HAVING count(*) > 1
+"""
+
+
+SESSION_KEY_COLLISIONS_SQL = _collisions_sql()
+
+
+def _segments_sql() -> str:
+    from shoplens.functions.columns import sql_mean_cents, sql_rate
+    def seg(name, cond, zero_revenue):
+        rev_avg = "CAST(0 AS DECIMAL(18,2))" if zero_revenue else sql_mean_cents(
+            "sum(total_revenue)", "count(total_revenue)", "DECIMAL(18,2)")
+        rev_tot = "CAST(0 AS DECIMAL(20,2))" if zero_revenue else "CAST(sum(total_revenue) AS DECIMAL(20,2))"
+        return f"""
+SELECT '{name}' AS user_type, count(DISTINCT user_id) AS user_count, count(DISTINCT session_id) AS session_count,
+  {sql_rate('sum(session_duration_seconds)', 'count(session_duration_seconds)', 1)} AS avg_session_duration_seconds,
+  {sql_rate('sum(event_count)', 'count(event_count)', 1)} AS avg_events_per_session,
+  {rev_avg} AS avg_revenue_per_session, {rev_tot} AS total_revenue
+FROM session_state WHERE {cond}"""
+    return (seg("purchasers", "has_purchase", False) + "\nUNION ALL" +
+            seg("non_purchasers", "NOT has_purchase", True) + "\nUNION ALL" + seg("all_users", "true", False))
+
+
+SESSION_SEGMENTS_SQL = _segments_sql()
+
+SESSION_REPORT_SQL = f"""
+SELECT user_type AS user_segment, avg_session_duration_seconds, avg_events_per_session,
+       session_count AS total_sessions, user_count AS total_users FROM ({SESSION_SEGMENTS_SQL})
+"""

@@ -116,12 +116,12 @@ def mart_builders(events: DataFrame, inputs: dict[str, DataFrame]) -> dict[str,
 
 # Sort order of each stored mart, so a stored file reads in report order.
 _MART_ORDER = {
-    "mv_brand_popularity_trends": [F.col("date").desc(), F.col("purchases").desc(), F.col("brand")],
+    "mv_brand_popularity_trends": [("date", "desc"), ("purchases", "desc"), ("brand", "asc")],
 }
 
 
 def _store_mart(store: TableStore, name: str, df: DataFrame) -> int:
-    order = _MART_ORDER.get(name)
+    order = [getattr(F.col(c), d)() for c, d in _MART_ORDER.get(name, [])]
     stored = store.write(df, name, sort_within=order)
     return stored.count()
 
