@@ -23,6 +23,7 @@ _LEDGER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("tag", T.StringType()),
 ])
 
 _MARK_SCHEMA = T.StructType([
@@ -50,14 +51,23 @@ class TableStore:
                 return None
             raise
 
-    def current_path(self, name: str) -> str | None:
-        """Folder of the latest committed version of ``name``, or None."""
+    def _latest(self, name: str):
         ledger = self._ledger_df()
         if ledger is None:
             return None
         row = (ledger.where(F.col("table_name") == name)
-               .orderBy(F.col("version").desc()).select("path").limit(1).collect())
-        return row[0][0] if row else None
+               .orderBy(F.col("version").desc()).select("path", "tag").limit(1).collect())
+        return row[0] if row else None
+
+    def current_path(self, name: str) -> str | None:
+        """Folder of the latest committed version of ``name``, or None."""
+        latest = self._latest(name)
+        return latest[0] if latest else None
+
+    def current_tag(self, name: str) -> str | None:
+        """Tag committed with the latest version of ``name`` (for example a batch id)."""
+        latest = self._latest(name)
+        return latest[1] if latest else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -68,8 +78,13 @@ class TableStore:
             raise LookupError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def write(self, df: DataFrame, name: str, partition_by=None, sort_within=None) -> DataFrame:
-        """Store ``df`` as the next version of ``name`` and return the stored rows."""
+    def write(self, df: DataFrame, name: str, partition_by=None, sort_within=None,
+              tag: str | None = None) -> DataFrame:
+        """Store ``df`` as the next version of ``name`` and return the stored rows.
+
+        ``tag`` is committed in the same ledger row as the version, so a reader
+        sees both or neither (streams record their last applied batch this way).
+        """
         version = time.time_ns()
         path = f"{self.root}/{name}/v={version}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
@@ -77,7 +92,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._append(_LEDGER_SCHEMA, self._ledger, [(name, version, path, _now())])
+        self._append(_LEDGER_SCHEMA, self._ledger, [(name, version, path, _now(), tag)])
         return self.spark.read.parquet(path)
 
     def tables(self) -> DataFrame:
@@ -85,7 +100,8 @@ class TableStore:
         ledger = self._ledger_df()
         if ledger is None:
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
-        latest = ledger.groupBy("table_name").agg(F.max_by(F.struct("version", "path", "committed_at"), "version").alias("v"))
+        latest = ledger.groupBy("table_name").agg(
+            F.max_by(F.struct("version", "path", "committed_at"), "version").alias("v"))
         return latest.select("table_name", "v.version", "v.path", "v.committed_at")
 
     # -- marks ------------------------------------------------------------------
