@@ -461,3 +461,9 @@ def check_keys(spark, tables_dir):
          ("brand_state", "category_state", "user_state", "product_state", "session_state")}
     return quality.check_keys(t["brand_state"], t["category_state"], t["user_state"],
                               t["product_state"], t["session_state"])
+
+
+def purchase_propensity(spark, tables_dir):
+    """Purchase propensity score of every session from its opening events."""
+    from shoplens.operators import propensity
+    return propensity.purchase_propensity(_events(spark, tables_dir))
