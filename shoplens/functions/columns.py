@@ -131,7 +131,8 @@ def sql_rate(num: str, den: str, scale: int = 100) -> str:
 
 
 def sql_percent(num: str, den: str) -> str:
-    return f"coalesce({sql_rate(num, den)}, CAST(0 AS DECIMAL(18,2)))"
+    d = f"CAST({den} AS HUGEINT)"
+    return f"CASE WHEN {d} > 0 THEN {sql_rate(num, den)} ELSE CAST(0 AS DECIMAL(18,2)) END"
 
 
 def sql_mean_cents(total: str, n: str, dtype: str = "DECIMAL(10,2)") -> str:
