@@ -4,7 +4,8 @@ Spark cannot overwrite a path it is reading, and plain Parquet has no transactio
 Each write therefore goes to a fresh version folder; only after the write job has
 committed is one row appended to the ledger naming that folder as current. Readers
 resolve a table through the ledger, so they see the previous version until the new
-one is complete, and a failed write leaves nothing visible. The ledger also records
+one is complete, and a failed write leaves nothing visible. The ledger is
+partitioned by table name, so a lookup reads only that table's commits. The ledger also records
 marks (applied months, processed batches) that make incremental jobs idempotent.
 """
 
@@ -43,20 +44,21 @@ class TableStore:
         self._marks = f"{self.root}/_marks"
 
     # -- tables -----------------------------------------------------------------
-    def _ledger_df(self) -> DataFrame | None:
+    def _ledger_df(self, name: str | None = None) -> DataFrame | None:
+        path = self._ledger if name is None else f"{self._ledger}/table_name={name}"
         try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger)
+            df = self.spark.read.schema(_LEDGER_SCHEMA).option("basePath", self._ledger).parquet(path)
+            return df
         except Exception as exc:  # the ledger folder does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
     def _latest(self, name: str):
-        ledger = self._ledger_df()
+        ledger = self._ledger_df(name)
         if ledger is None:
             return None
-        row = (ledger.where(F.col("table_name") == name)
-               .orderBy(F.col("version").desc()).select("path", "tag").limit(1).collect())
+        row = ledger.orderBy(F.col("version").desc()).select("path", "tag").limit(1).collect()
         return row[0] if row else None
 
     def current_path(self, name: str) -> str | None:
@@ -92,7 +94,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._append(_LEDGER_SCHEMA, self._ledger, [(name, version, path, _now(), tag)])
+        self._append(_LEDGER_SCHEMA, self._ledger, [(name, version, path, _now(), tag)],
+                     partition_by="table_name")
         return self.spark.read.parquet(path)
 
     def tables(self) -> DataFrame:
@@ -119,8 +122,11 @@ class TableStore:
         if marks:
             self._append(_MARK_SCHEMA, self._marks, [(scope, m, _now()) for m in marks])
 
-    def _append(self, schema, path, rows) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    def _append(self, schema, path, rows, partition_by=None) -> None:
+        writer = self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
 
 
 def _now() -> dt.datetime:
