@@ -29,10 +29,10 @@ def product_counters(products: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def products_with_counters(products: DataFrame, events: DataFrame) -> DataFrame:
-    """The product table with its three counters replaced by a fresh recount."""
-    fresh = product_counters(products, events)
+    """The product table with its three counters replaced by a fresh recount (one join)."""
     keep = [c for c in PRODUCT_COLUMNS if c not in _COUNTER_OF]
-    return products.select(*keep).join(fresh, "product_id", "left").select(*PRODUCT_COLUMNS)
+    joined = products.select(*keep).join(product_event_counts(events), "product_id", "left")
+    return joined.select(*keep, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in _COUNTER_OF])
 
 
 def accumulate_product_counters(products: DataFrame, month_events: DataFrame) -> DataFrame:

@@ -132,3 +132,24 @@ def test_resume_loads_each_file_once(spark, sf001, store_root):
     log = store.read("load_log")
     committed = {r.file_name for r in log.where("status = 'committed'").collect()}
     assert {r.file_name for r in first} <= committed
+
+
+def test_csv_files_read_like_lines(spark, sf0001, tmp_path):
+    from shoplens.sources.raw_lines import read_event_files, stage_events
+    lines = read_table(spark, sf0001, "event_lines")
+    latest = loading.latest_deliveries(lines)
+    files = sorted({r.file_name for r in latest.select("file_name").distinct().collect()})
+    for i, name in enumerate(files):
+        text = [r.line for r in latest.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        (tmp_path / f"part-{i}.csv").write_text("\n".join(text) + "\n", encoding="utf-8", newline="")
+    from_files = read_event_files(spark, str(tmp_path))
+    from_lines = parse_lines(latest)
+    cols = ["event_time", "event_type", "product_id", "category_code", "brand", "price", "user_id", "user_session"]
+    assert sorted(accepted_events(from_files).select(*cols).collect()) == \
+        sorted(accepted_events(from_lines).select(*cols).collect())
+    bounded = parse_lines(latest, start="2019-11", end="2019-12")
+    months = {r[0] for r in accepted_events(bounded).select("event_month").distinct().collect()}
+    assert months <= {"2019-11", "2019-12"}
+    with pytest.raises(ValueError):
+        stage_events(from_lines, on_error="fail")
+    assert stage_events(from_lines).count() == accepted_events(from_lines).count()
