@@ -63,6 +63,22 @@ def user_counters(users: DataFrame, events: DataFrame, sessions: DataFrame) -> D
     ).select(*USER_COLUMNS)
 
 
+def users_with_counters(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The user dimension with its counters, from one aggregation of the events.
+
+    First and last seen, events and purchase events come from a single grouping of
+    the events by user; sessions are counted from the sessions table.
+    """
+    per_user = events.groupBy("user_id").agg(
+        F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
+        F.count(F.lit(1)).alias("total_events"), count_type("purchase").alias("total_purchases"))
+    per_session = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_sessions"))
+    return per_user.join(per_session, "user_id", "left").select(
+        "user_id", "first_seen", "last_seen",
+        F.coalesce(F.col("_sessions"), F.lit(0)).cast("long").alias("total_sessions"),
+        F.col("total_events").cast("long"), F.col("total_purchases").cast("long")).select(*USER_COLUMNS)
+
+
 def product_totals(products: DataFrame) -> DataFrame:
     """Summed counters (nulls skipped) and the number of product rows."""
     return products.agg(

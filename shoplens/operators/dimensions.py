@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import (
-    brand_label, category_label, category_level, event_month, mean_money,
+    FUNNEL_STAGES, brand_label, count_type, category_label, category_level, event_month, mean_money,
     product_name, session_key,
 )
 from shoplens.operators.keys import broadcast_if_small, number_dimension, number_rows
 
 
+# Product counter columns and the event type each counts.
+PRODUCT_COUNTERS = dict(zip(("total_views", "total_carts", "total_purchases"), FUNNEL_STAGES))
+
+
 def _brand_values(events: DataFrame) -> DataFrame:
     b = F.col("brand")
     return events.where(b.isNotNull() & (b != "")).select(b.alias("brand_name")).distinct()
@@ -55,7 +59,7 @@ def _earliest_value(col: str):
     return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("event_time"), F.col(col))))
 
 
-def build_products(events: DataFrame, scope: str = "first_period") -> DataFrame:
+def build_products(events: DataFrame, scope: str = "first_period", with_counts: bool = False) -> DataFrame:
     """Describe each product by its category code, brand and mean price.
 
     ``scope="first_period"``: take everything from the product's first calendar month
@@ -65,29 +69,36 @@ def build_products(events: DataFrame, scope: str = "first_period") -> DataFrame:
 
     The first aggregation is keyed by (product, month) with map-side partial
     aggregation, so a product holding a large share of events does not overload one
-    task; the second works on at most one row per product and month.
+    task; the second works on at most one row per product and month. With
+    ``with_counts`` the same pass also counts each product's views, carts and
+    purchases over all months (``total_*`` columns), saving a second scan.
     """
     if scope not in ("first_period", "all"):
         raise ValueError("scope must be 'first_period' or 'all'")
     keys = ["product_id"] + (["event_month"] if scope == "first_period" else [])
-    src = events.select("product_id", "event_time", "category_code", "brand", "price")
+    src = events.select("product_id", "event_time", "category_code", "brand", "price", "event_type")
     if scope == "first_period":
         src = src.withColumn("event_month", event_month("event_time"))
+    counted = [count_type(t).alias(c) for c, t in PRODUCT_COUNTERS.items()] if with_counts else []
     per_period = src.groupBy(*keys).agg(
         _earliest_value("category_code").alias("code"),
         _earliest_value("brand").alias("brand_first"),
         F.sum("price").alias("price_sum"),
         F.count("price").alias("price_n"),
+        *counted,
     )
     if scope == "first_period":
         per_period = per_period.groupBy("product_id").agg(
-            F.min(F.struct("event_month", "code", "brand_first", "price_sum", "price_n")).alias("p")
-        ).select("product_id", "p.code", "p.brand_first", "p.price_sum", "p.price_n")
+            F.min(F.struct("event_month", "code", "brand_first", "price_sum", "price_n")).alias("p"),
+            *[F.sum(c).alias(c) for c in (PRODUCT_COUNTERS if with_counts else ())],
+        ).select("product_id", "p.code", "p.brand_first", "p.price_sum", "p.price_n",
+                 *(PRODUCT_COUNTERS if with_counts else ()))
     return per_period.select(
         "product_id",
         F.col("code.category_code").alias("category_code"),
         F.col("brand_first.brand").alias("brand"),
         mean_money("price_sum", "price_n").alias("current_price"),
+        *[F.col(c).cast("long").alias(c) for c in (PRODUCT_COUNTERS if with_counts else ())],
     )
 
 
@@ -120,12 +131,13 @@ def resolve_product_keys(events: DataFrame, brands: DataFrame, categories: DataF
     return keyed.select("product_id", "category_id", "brand_id")
 
 
-def products_from_events(events: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product dimension: first-month description keyed by dimension ids, counters 0."""
-    keyed = attach_dimension_keys(build_products(events), brands, categories)
+def products_from_events(events: DataFrame, brands: DataFrame, categories: DataFrame,
+                         with_counts: bool = False) -> DataFrame:
+    """The product dimension keyed by dimension ids; counters 0, or counted when asked."""
+    keyed = attach_dimension_keys(build_products(events, with_counts=with_counts), brands, categories)
     zero = F.lit(0).cast("long")
-    return keyed.select("product_id", "category_id", "brand_id", "current_price",
-                        zero.alias("total_views"), zero.alias("total_carts"), zero.alias("total_purchases"))
+    counts = list(PRODUCT_COUNTERS) if with_counts else [zero.alias(c) for c in PRODUCT_COUNTERS]
+    return keyed.select("product_id", "category_id", "brand_id", "current_price", *counts)
 
 
 def enrich_products(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:

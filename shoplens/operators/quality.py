@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import event_month
-from shoplens.sources.raw_lines import parse_lines
+from shoplens.sources.raw_lines import parse_lines, spread_for_parsing
 
 # Months the fact table is expected to cover.
 EXPECTED_MONTHS = ("2019-10", "2019-11", "2019-12", "2020-01", "2020-02", "2020-03", "2020-04")
@@ -86,7 +86,7 @@ def file_line_counts(parsed: DataFrame) -> DataFrame:
 
 def event_file_audit(lines: DataFrame) -> DataFrame:
     """Line counts and accepted time range of every delivery of every raw file."""
-    return file_line_counts(parse_lines(lines))
+    return file_line_counts(parse_lines(spread_for_parsing(lines)))
 
 
 def mart_inventory(store, names) -> DataFrame:

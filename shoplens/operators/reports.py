@@ -12,6 +12,7 @@ from shoplens.operators.dimensions import add_labels
 from shoplens.operators.marts import brand_daily_activity
 from shoplens.operators.sessions import SEGMENTS
 from shoplens.schemas import MONEY_SUM
+from shoplens.sources.tables import ntz_literal
 
 MAX_REPORT_LIMIT = 100
 
@@ -95,10 +96,10 @@ def brand_trend(events: DataFrame, brand: str, start_date=None, end_date=None) -
     start, end = _as_date(start_date), _as_date(end_date)
     ev = events.where(F.lower(F.col("brand")) == F.lower(F.lit(brand)))
     if start is not None:
-        ev = ev.where(F.col("event_time") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        ev = ev.where(F.col("event_time") >= ntz_literal(dt.datetime.combine(start, dt.time())))
     if end is not None:
         nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        ev = ev.where(F.col("event_time") < F.lit(nxt).cast("timestamp_ntz"))
+        ev = ev.where(F.col("event_time") < ntz_literal(nxt))
     return brand_daily_activity(ev).select(
         "date", "brand", "views", "carts", "purchases", "revenue", "unique_users").orderBy("date", "brand")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.counters import (
-    product_totals, products_with_counters, user_counters, user_totals,
+    product_totals, products_with_counters, user_counters, user_totals, users_with_counters,
 )
 from shoplens.operators.dimensions import (
     build_brands, build_categories, build_users, products_from_events,
@@ -93,13 +93,18 @@ def update_aggregates(events: DataFrame, store: TableStore) -> DataFrame:
 
 
 def rebuild_inputs(events: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    """Dimensions, sessions and counters the marts depend on, rebuilt from events."""
-    load_dimensions(events, store)
+    """Dimensions, sessions and counters the marts depend on, rebuilt from events.
+
+    Five scans of the events: brands, categories, products with their counters (one
+    aggregation), sessions, and users with their counters (one aggregation).
+    """
+    brands = store.write(build_brands(events), "brands")
+    categories = store.write(build_categories(events), "categories")
+    products = store.write(products_from_events(events, brands, categories, with_counts=True), "products")
     sessions = store.write(build_sessions(events), "sessions")
-    products = store.write(products_with_counters(store.read("products"), events), "products")
-    users = store.write(user_counters(store.read("users"), events, sessions), "users")
-    return {"brands": store.read("brands"), "categories": store.read("categories"),
-            "products": products, "sessions": sessions, "users": users}
+    users = store.write(users_with_counters(events, sessions), "users")
+    return {"brands": brands, "categories": categories, "products": products,
+            "sessions": sessions, "users": users}
 
 
 def mart_builders(events: DataFrame, inputs: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:

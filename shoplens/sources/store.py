@@ -96,7 +96,7 @@ class TableStore:
         writer.parquet(path)
         self._append(_LEDGER_SCHEMA, self._ledger, [(name, version, path, _now(), tag)],
                      partition_by="table_name")
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(out.schema).parquet(path)
 
     def tables(self) -> DataFrame:
         """One row per table: its latest version and folder."""

@@ -22,6 +22,11 @@ def month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
     return start, nxt
 
 
+def ntz_literal(value: dt.datetime):
+    """A zone-free timestamp literal (built from text, so no driver time zone applies)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def months_predicate(months, time_col: str = "event_time"):
     """Predicate selecting the listed months as ranges on the time column.
 
@@ -32,7 +37,7 @@ def months_predicate(months, time_col: str = "event_time"):
     cond = F.lit(False)
     for m in sorted(set(months)):
         start, end = month_bounds(m)
-        cond = cond | ((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+        cond = cond | ((ts >= ntz_literal(start)) & (ts < ntz_literal(end)))
     return cond
 
 
