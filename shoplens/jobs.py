@@ -333,6 +333,16 @@ def daily_brand_stats(spark, tables_dir):
     return marts.daily_brand_stats(_events(spark, tables_dir), _t(spark, tables_dir, "brand_state"))
 
 
+def session_conversion_by_month(spark, tables_dir):
+    """Sessions per month and how many viewed, carted and purchased."""
+    return marts.session_conversion_by_month(_events(spark, tables_dir))
+
+
+def category_daily_stats(spark, tables_dir):
+    """Daily activity and revenue per top-level category."""
+    return marts.category_daily_stats(_events(spark, tables_dir))
+
+
 def funnel_report(spark, tables_dir):
     """The funnel endpoint's rows."""
     return reports.funnel_report(marts.sales_funnel(_events(spark, tables_dir)))

@@ -159,6 +159,40 @@ def daily_brand_stats(events: DataFrame, brands: DataFrame) -> DataFrame:
         "date", "brand_name", "views", "carts", "purchases")
 
 
+def session_conversion_by_month(events: DataFrame) -> DataFrame:
+    """Per calendar month: sessions, and how many of them viewed, carted and purchased.
+
+    Session-level conversion complements the event-count funnel: a session is a
+    (session UUID, user) pair and counts in every month it has events in. Rates are
+    exact percentages of the month's sessions.
+    """
+    per_session = events.where(F.col("user_session").isNotNull()).groupBy(
+        event_month("event_time").alias("event_month"), "user_session", "user_id").agg(
+        *[F.bool_or(F.col("event_type") == t).alias(t) for t in FUNNEL_STAGES])
+    monthly = per_session.groupBy("event_month").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(F.col(t)).alias(f"{t}_sessions") for t in FUNNEL_STAGES])
+    return monthly.select(
+        "event_month", "sessions", "view_sessions", "cart_sessions", "purchase_sessions",
+        percent("cart_sessions", "sessions").alias("cart_session_rate"),
+        percent("purchase_sessions", "sessions").alias("purchase_session_rate"))
+
+
+def category_daily_stats(events: DataFrame) -> DataFrame:
+    """Per (date, top-level category): views, carts, purchases and purchase revenue.
+
+    The top level is the first piece of the dotted code; events without a code are
+    left out. Revenue follows the brand trends' rule (null only when every row is a
+    purchase without a price).
+    """
+    level_1 = F.get(F.split(F.col("category_code"), "[.]"), 0)
+    return events.where(F.col("category_code").isNotNull()).groupBy(
+        event_date("event_time").alias("date"), level_1.alias("category_level_1")).agg(
+        count_type("view").alias("views"), count_type("cart").alias("carts"),
+        count_type("purchase").alias("purchases"),
+        F.sum(purchase_revenue()).cast(MONEY_SUM).alias("revenue"))
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the marts.
 
@@ -230,3 +264,31 @@ SELECT CAST(e.event_time AS DATE) AS date, e.brand AS brand_name,
        count(*) FILTER (WHERE e.event_type = 'purchase') AS purchases
 FROM shop_events e WHERE e.brand IN (SELECT brand_name FROM brand_state) GROUP BY 1, 2
 """
+
+
+def _conversion_by_month_sql() -> str:
+    from shoplens.functions.columns import sql_percent
+    return f"""
+WITH s AS (SELECT strftime(event_time, '%Y-%m') AS event_month, user_session, user_id,
+                  bool_or(event_type = 'view') AS v, bool_or(event_type = 'cart') AS c,
+                  bool_or(event_type = 'purchase') AS p
+           FROM shop_events WHERE user_session IS NOT NULL GROUP BY 1, 2, 3),
+m AS (SELECT event_month, count(*) AS sessions, count(*) FILTER (WHERE v) AS view_sessions,
+             count(*) FILTER (WHERE c) AS cart_sessions, count(*) FILTER (WHERE p) AS purchase_sessions
+      FROM s GROUP BY event_month)
+SELECT event_month, sessions, view_sessions, cart_sessions, purchase_sessions,
+       {sql_percent('cart_sessions', 'sessions')} AS cart_session_rate,
+       {sql_percent('purchase_sessions', 'sessions')} AS purchase_session_rate
+FROM m
+"""
+
+
+SESSION_CONVERSION_BY_MONTH_SQL = _conversion_by_month_sql()
+
+CATEGORY_DAILY_STATS_SQL = """
+SELECT CAST(event_time AS DATE) AS date, string_split(category_code, '.')[1] AS category_level_1,
+       count(*) FILTER (WHERE event_type = 'view') AS views, count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(sum(CASE WHEN event_type = 'purchase' THEN price ELSE 0 END) AS DECIMAL(20,2)) AS revenue
+FROM shop_events WHERE category_code IS NOT NULL GROUP BY 1, 2
+"""

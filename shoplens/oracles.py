@@ -44,6 +44,8 @@ ORACLE_SQL: dict[str, str] = {
     "brand_trends": marts.BRAND_TRENDS_SQL,
     "daily_product_stats": marts.DAILY_PRODUCT_STATS_SQL,
     "daily_brand_stats": marts.DAILY_BRAND_STATS_SQL,
+    "session_conversion_by_month": marts.SESSION_CONVERSION_BY_MONTH_SQL,
+    "category_daily_stats": marts.CATEGORY_DAILY_STATS_SQL,
     "funnel_report": reports.FUNNEL_REPORT_SQL,
     "top_converting": reports.TOP_CONVERTING_SQL,
     "top_abandoned": reports.TOP_ABANDONED_SQL,
