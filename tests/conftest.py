@@ -13,7 +13,7 @@ from shoplens.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="shoplens-tests-")
     session = build_session("local[4]", app_name="shoplens-tests", shuffle_partitions=8, extra={
-        "spark.ui.showConsoleProgress": "false",
+        "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
     })

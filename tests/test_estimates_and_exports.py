@@ -70,7 +70,7 @@ def test_month_by_month_users_and_products_equal_batch(spark, sf001):
                                             "total_sessions bigint, total_events bigint, total_purchases bigint")
     users = empty_users
     for m in months:
-        users = incremental.merge_users(users, scan_event_months(events, [m])).cache()
+        users = incremental.merge_users(users, scan_event_months(events, [m])).checkpoint()
     batch = dimensions.build_users(events)
     assert sorted(users.select("user_id", "first_seen", "last_seen").collect()) == sorted(batch.collect())
     brands = read_table(spark, sf001, "brand_state")
@@ -78,10 +78,12 @@ def test_month_by_month_users_and_products_equal_batch(spark, sf001):
     products = spark.createDataFrame([], "product_id bigint, category_id int, brand_id int, "
                                          "current_price decimal(10,2), total_views bigint, total_carts bigint, "
                                          "total_purchases bigint")
+    # Each month's result is checkpointed, as a monthly load stores it, so the plan
+    # does not grow with the number of months.
     for m in months:
         month = scan_event_months(events, [m])
         products = incremental.insert_new_products(products, month, brands, cats)
-        products = counters.accumulate_product_counters(products, month).cache()
+        products = counters.accumulate_product_counters(products, month).checkpoint()
     whole = counters.products_with_counters(dimensions.products_from_events(events, brands, cats), events)
     assert sorted(products.collect()) == sorted(whole.collect())
 
