@@ -9,7 +9,7 @@ from shoplens.operators.dimensions import (
     _brand_values, _first_seen_codes, attach_dimension_keys, build_products, build_users,
     category_levels,
 )
-from shoplens.operators.keys import number_dimension
+from shoplens.operators.keys import broadcast_if_small, number_dimension
 from shoplens.schemas import PRODUCT_COLUMNS, USER_COLUMNS
 
 _USER_COUNTERS = ("total_sessions", "total_events", "total_purchases")
@@ -44,10 +44,12 @@ def insert_new_products(products: DataFrame, events: DataFrame, brands: DataFram
                         categories: DataFrame) -> DataFrame:
     """Stored products unchanged, plus products first seen in ``events`` with zero counters.
 
-    Only events of unknown products are described (an anti join first), so the work
-    grows with the new products, not with the whole history.
+    Only events of unknown products are described (an anti join first, against the
+    size-checked broadcast list of known ids, so a hot product is never shuffled into
+    one task), so the work grows with the new products, not with the whole history.
     """
-    unseen = events.join(products.select("product_id"), "product_id", "left_anti")
+    known = broadcast_if_small(products.select("product_id"))
+    unseen = events.join(known, "product_id", "left_anti")
     described = attach_dimension_keys(build_products(unseen), brands, categories)
     zero = F.lit(0).cast("long")
     new = described.select("product_id", "category_id", "brand_id", "current_price",
