@@ -69,13 +69,15 @@ def merge_sessions(existing: DataFrame, delta: DataFrame, duration: str = "max_p
     A match keeps the earlier start, the later end, summed counts and revenue and
     OR-ed purchase flags; its duration is the longer of the two (``"max_part"``) or
     the merged span (``"span"``). A null on one side yields the other side's value;
-    unmatched rows pass through unchanged. One shuffle on ``session_id``.
+    unmatched rows pass through unchanged. One shuffle on ``session_id``; every
+    aggregation buffer is a plain number, so it runs as a hash aggregation.
     """
     cols = list(SESSION_COLUMNS)
     both = existing.select(*cols, F.lit(0).alias("_side")).unionByName(
         delta.select(*cols, F.lit(1).alias("_side")))
     merged = both.groupBy("session_id").agg(
-        F.min(F.when(F.col("user_id").isNotNull(), F.struct("_side", "user_id"))).alias("_u"),
+        F.min(F.when(F.col("_side") == 0, F.col("user_id"))).alias("_u_stored"),
+        F.min(F.when(F.col("_side") == 1, F.col("user_id"))).alias("_u_delta"),
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.max("session_duration_seconds").alias("_dur"),
@@ -89,7 +91,7 @@ def merge_sessions(existing: DataFrame, delta: DataFrame, duration: str = "max_p
     else:
         dur = F.col("_dur")
     return merged.select(
-        "session_id", F.col("_u.user_id").alias("user_id"), "session_start",
+        "session_id", F.coalesce("_u_stored", "_u_delta").alias("user_id"), "session_start",
         dur.cast("long").alias("session_duration_seconds"), "event_count", "has_purchase",
         F.col("total_revenue").cast(MONEY_SUM).alias("total_revenue"), "session_end")
 

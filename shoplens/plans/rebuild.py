@@ -85,11 +85,13 @@ def update_aggregates(events: DataFrame, store: TableStore) -> DataFrame:
     """
     products = store.write(products_with_counters(store.read("products"), events), "products")
     users = store.write(user_counters(store.read("users"), events, store.read("sessions")), "users")
-    p = product_totals(products).withColumn("_k", F.lit(1))
-    u = user_totals(users).withColumnRenamed("total_purchases", "user_purchases").withColumn("_k", F.lit(1))
-    return p.join(u, "_k").drop("_k").select(
-        F.col("total_views"), F.col("total_carts"), F.col("total_purchases"), "product_count",
-        "total_sessions", "total_events", "user_purchases", "total_users", "users_with_purchases")
+    p = product_totals(products)
+    u = user_totals(users).withColumnRenamed("total_purchases", "user_purchases")
+    cols = ["total_views", "total_carts", "total_purchases", "product_count",
+            "total_sessions", "total_events", "user_purchases", "total_users", "users_with_purchases"]
+    # Two one-row summaries side by side: stacked, then each column's single value.
+    stacked = p.unionByName(u, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def rebuild_inputs(events: DataFrame, store: TableStore) -> dict[str, DataFrame]:
