@@ -248,9 +248,16 @@ def build_marts(spark, tables_dir, store_root=None):
 
 
 def refresh_marts(spark, tables_dir, store_root=None):
-    """Recompute the five marts while old versions stay readable; status per mart."""
+    """Recompute the five marts while old versions stay readable; status per mart.
+
+    In a fresh store the marts are first built once, so the refresh replaces
+    existing versions, as it would in service.
+    """
     store = open_store(spark, "refresh_marts", store_root)
-    return rebuild.refresh_marts(_events(spark, tables_dir), store)
+    events = _events(spark, tables_dir)
+    if not store.exists("mv_sales_funnel"):
+        rebuild.build_marts(events, store)
+    return rebuild.refresh_marts(events, store)
 
 
 def update_aggregates(spark, tables_dir, store_root=None):

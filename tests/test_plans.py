@@ -64,3 +64,17 @@ def test_session_numbering_is_dense_and_ordered(spark, sf001, store_root):
     df = jobs.normalize_events(spark, sf001, store_root=store_root)
     stats = df.agg(F.min("event_id"), F.max("event_id"), F.count("*"), F.count_distinct("event_id")).first()
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_refresh_reuses_inputs_built_from_the_same_files(spark, sf001, store_root):
+    events = read_table(spark, sf001, "shop_events")
+    store = TableStore(spark, store_root)
+    rebuild.build_marts(events, store)
+    before = store.current_path("sessions")
+    status = rebuild.refresh_marts(events, store).collect()
+    assert all(r.status == "ok" for r in status)
+    assert store.current_path("sessions") == before
+    other = read_table(spark, sf001, "shop_events").where("event_type <> 'wishlist'")
+    assert rebuild.events_fingerprint(other) != rebuild.events_fingerprint(events)
+    again = read_table(spark, sf001, "shop_events")
+    assert rebuild.events_fingerprint(again) == rebuild.events_fingerprint(events)
