@@ -130,3 +130,35 @@ SELECT CAST(sum(total_sessions) AS BIGINT) AS total_sessions, CAST(sum(total_eve
        CAST(sum(total_purchases) AS BIGINT) AS total_purchases, count(*) AS total_users,
        count(*) FILTER (WHERE total_purchases > 0) AS users_with_purchases FROM user_state
 """
+
+
+def _user_counters_sql() -> str:
+    from shoplens.functions.columns import sql_session_key
+    return f"""
+WITH d AS (SELECT DISTINCT {sql_session_key('user_session', 'user_id')} AS session_id, user_id
+           FROM shop_events WHERE user_session IS NOT NULL),
+u AS (SELECT session_id, user_id, 0 AS side FROM session_state UNION ALL SELECT session_id, user_id, 1 FROM d),
+m AS (SELECT session_id, coalesce(min(user_id) FILTER (WHERE side = 0), min(user_id) FILTER (WHERE side = 1)) AS user_id
+      FROM u GROUP BY session_id),
+sc AS (SELECT user_id, count(*) AS n FROM m GROUP BY user_id),
+ec AS (SELECT user_id, count(*) AS e, count(*) FILTER (WHERE event_type = 'purchase') AS p FROM shop_events GROUP BY user_id)
+SELECT us.user_id, us.first_seen, us.last_seen, CAST(coalesce(sc.n, 0) AS BIGINT) AS total_sessions,
+       CAST(coalesce(ec.e, 0) AS BIGINT) AS total_events, CAST(coalesce(ec.p, 0) AS BIGINT) AS total_purchases
+FROM user_state us LEFT JOIN sc ON sc.user_id = us.user_id LEFT JOIN ec ON ec.user_id = us.user_id
+"""
+
+
+USER_COUNTERS_SQL = _user_counters_sql()
+
+UPDATE_AGGREGATES_SQL = f"""
+WITH pc AS ({PRODUCT_COUNTERS_SQL}), uc AS ({USER_COUNTERS_SQL})
+SELECT (SELECT CAST(sum(total_views) AS BIGINT) FROM pc) AS total_views,
+       (SELECT CAST(sum(total_carts) AS BIGINT) FROM pc) AS total_carts,
+       (SELECT CAST(sum(total_purchases) AS BIGINT) FROM pc) AS total_purchases,
+       (SELECT count(*) FROM pc) AS product_count,
+       (SELECT CAST(sum(total_sessions) AS BIGINT) FROM uc) AS total_sessions,
+       (SELECT CAST(sum(total_events) AS BIGINT) FROM uc) AS total_events,
+       (SELECT CAST(sum(total_purchases) AS BIGINT) FROM uc) AS user_purchases,
+       (SELECT count(*) FROM uc) AS total_users,
+       (SELECT count(*) FILTER (WHERE total_purchases > 0) FROM uc) AS users_with_purchases
+"""

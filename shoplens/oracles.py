@@ -8,6 +8,7 @@ they are checked by round trips and brute-force comparisons in the tests.
 """
 
 from shoplens.operators import counters, dimensions, incremental, marts, quality, reports, sessions
+from shoplens.plans import rebuild
 
 ORACLE_SQL: dict[str, str] = {
     "build_brands": dimensions.BUILD_BRANDS_SQL,
@@ -32,6 +33,9 @@ ORACLE_SQL: dict[str, str] = {
     "accumulate_product_counters": counters.ACCUMULATE_PRODUCT_COUNTERS_SQL,
     "product_totals": counters.PRODUCT_TOTALS_SQL,
     "user_totals": counters.USER_TOTALS_SQL,
+    "user_counters": counters.USER_COUNTERS_SQL,
+    "update_aggregates": counters.UPDATE_AGGREGATES_SQL,
+    "build_marts": rebuild.BUILD_MARTS_SQL,
     "merge_users": incremental.MERGE_USERS_SQL,
     "insert_new_brands": incremental.INSERT_NEW_BRANDS_SQL,
     "insert_new_categories": incremental.INSERT_NEW_CATEGORIES_SQL,

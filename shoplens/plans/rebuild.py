@@ -203,3 +203,24 @@ def full_rebuild(lines: DataFrame, store: TableStore) -> DataFrame:
     marts = build_marts(events, store, inputs)
     counts += [(r["mart_name"], r["row_count"]) for r in marts.collect()]
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the mart build: each mart's row count.
+
+BUILD_MARTS_SQL = """
+SELECT 'mv_sales_funnel' AS mart_name,
+       CAST(count(DISTINCT event_type) FILTER (WHERE event_type IN ('view', 'cart', 'purchase')) AS BIGINT) AS row_count
+FROM shop_events
+UNION ALL
+SELECT 'mv_product_conversion_rates', CAST(least(1000, count(*)) AS BIGINT) FROM (
+  SELECT product_id FROM shop_events GROUP BY product_id HAVING count(*) FILTER (WHERE event_type = 'view') >= 100)
+UNION ALL
+SELECT 'mv_abandoned_carts', CAST(least(1000, count(*)) AS BIGINT) FROM (
+  SELECT product_id FROM shop_events GROUP BY product_id HAVING count(*) FILTER (WHERE event_type = 'cart') > 10)
+UNION ALL
+SELECT 'mv_user_session_analytics', CAST(3 AS BIGINT)
+UNION ALL
+SELECT 'mv_brand_popularity_trends', CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT CAST(event_time AS DATE), brand FROM shop_events WHERE brand IS NOT NULL)
+"""
