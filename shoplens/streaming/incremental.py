@@ -1,13 +1,13 @@
 """Streaming maintenance of the funnel, product counters, daily brands and sessions.
 
 Events arrive as files in a landing folder. Each micro-batch is reduced to a small
-partial aggregate and merged into a stored state table through
-:class:`~shoplens.sources.store.TableStore`; the new version and the batch id are
-committed in one ledger row. The stream's checkpoint keeps source progress, so a
-restart resumes where it stopped, and a replayed batch whose id is already
-committed is skipped, so nothing is counted twice. Merges are by key, not by event
-time, so a late row simply updates its older group; no row is dropped for
-lateness and no unbounded in-memory state is kept.
+partial aggregate and merged by key into a stored state table
+(:class:`~shoplens.streaming.state.BucketedState`): only the hash buckets the batch
+touches are read and rewritten, each stamped with the batch id. The stream's
+checkpoint keeps source progress, so a restart resumes where it stopped, and a
+replayed batch skips the buckets that already carry its id, so nothing is counted
+twice. Merges are by key, not by event time, so a late row simply updates its older
+group; no row is dropped for lateness and no in-memory streaming state grows.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import FUNNEL_STAGES, count_type, event_date, purchase_revenue
 from shoplens.operators.sessions import build_sessions, merge_sessions
-from shoplens.schemas import MONEY_SUM, STAGED_EVENTS
+from shoplens.schemas import MONEY_SUM, SESSION_COLUMNS, STAGED_EVENTS
 from shoplens.sources.store import TableStore
+from shoplens.streaming.state import DEFAULT_BUCKETS, BucketedState
 
 
 def event_stream(spark: SparkSession, landing_dir: str, schema=STAGED_EVENTS,
@@ -32,20 +33,6 @@ def event_stream(spark: SparkSession, landing_dir: str, schema=STAGED_EVENTS,
             .parquet(landing_dir))
 
 
-def apply_batch(store: TableStore, name: str, batch_id: int,
-                merge: Callable[[DataFrame | None], DataFrame]) -> bool:
-    """Merge one micro-batch into state table ``name`` unless already applied.
-
-    Returns False for a replayed batch (its id is already committed).
-    """
-    last = store.current_tag(name)
-    if last is not None and int(last) >= batch_id:
-        return False
-    current = store.read(name) if store.exists(name) else None
-    store.write(merge(current), name, tag=str(batch_id))
-    return True
-
-
 def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str) -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (stream.writeStream.queryName(name)
@@ -84,16 +71,18 @@ def funnel_from_state(state: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "product").alias("unique_products"))
 
 
-def stream_sales_funnel(spark: SparkSession, landing_dir: str, store: TableStore) -> DataFrame:
+def stream_sales_funnel(spark: SparkSession, landing_dir: str, store: TableStore,
+                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the funnel (true distinct users and products) current as events land."""
     name = "stream_funnel_state"
+    keys = ["event_type", "kind", "id"]
+    state = BucketedState(spark, f"{store.root}/{name}", keys, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
-        apply_batch(store, name, batch_id,
-                    lambda cur: _merge_sum(cur, _funnel_partial(batch), ["event_type", "kind", "id"], ["n"]))
+        state.apply(_funnel_partial(batch), batch_id, lambda cur, part: _merge_sum(cur, part, keys, ["n"]))
 
     run_until_caught_up(event_stream(spark, landing_dir), on_batch, f"{store.root}/_streams/{name}", name)
-    return funnel_from_state(store.read(name))
+    return funnel_from_state(state.read())
 
 
 # -- product counters -------------------------------------------------------------------
@@ -101,21 +90,24 @@ def stream_sales_funnel(spark: SparkSession, landing_dir: str, store: TableStore
 _COUNTERS = {"total_views": "view", "total_carts": "cart", "total_purchases": "purchase"}
 
 
-def stream_product_counters(spark: SparkSession, landing_dir: str, store: TableStore) -> DataFrame:
+def stream_product_counters(spark: SparkSession, landing_dir: str, store: TableStore,
+                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep per-product view, cart and purchase counters current as events land."""
     name = "stream_product_counters"
+    state = BucketedState(spark, f"{store.root}/{name}", ["product_id"], buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
         partial = batch.groupBy("product_id").agg(*[count_type(t).alias(c) for c, t in _COUNTERS.items()])
-        apply_batch(store, name, batch_id, lambda cur: _merge_sum(cur, partial, ["product_id"], list(_COUNTERS)))
+        state.apply(partial, batch_id, lambda cur, part: _merge_sum(cur, part, ["product_id"], list(_COUNTERS)))
 
     run_until_caught_up(event_stream(spark, landing_dir), on_batch, f"{store.root}/_streams/{name}", name)
-    return store.read(name).select("product_id", *[F.col(c).cast("long").alias(c) for c in _COUNTERS])
+    return state.read().select("product_id", *[F.col(c).cast("long").alias(c) for c in _COUNTERS])
 
 
 # -- daily brands -----------------------------------------------------------------------
 
-def stream_brand_daily(spark: SparkSession, landing_dir: str, store: TableStore) -> DataFrame:
+def stream_brand_daily(spark: SparkSession, landing_dir: str, store: TableStore,
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep daily brand views, carts, purchases and revenue current, late rows included.
 
     Each batch's changed (date, brand) groups are merged into the stored table; a
@@ -123,6 +115,7 @@ def stream_brand_daily(spark: SparkSession, landing_dir: str, store: TableStore)
     """
     name = "stream_brand_daily"
     measures = ["views", "carts", "purchases", "revenue"]
+    state = BucketedState(spark, f"{store.root}/{name}", ["date", "brand"], buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
         partial = batch.where(F.col("brand").isNotNull()).groupBy(
@@ -130,27 +123,28 @@ def stream_brand_daily(spark: SparkSession, landing_dir: str, store: TableStore)
             count_type("view").alias("views"), count_type("cart").alias("carts"),
             count_type("purchase").alias("purchases"),
             F.sum(purchase_revenue()).cast(MONEY_SUM).alias("revenue"))
-        apply_batch(store, name, batch_id, lambda cur: _merge_sum(cur, partial, ["date", "brand"], measures))
+        state.apply(partial, batch_id, lambda cur, part: _merge_sum(cur, part, ["date", "brand"], measures))
 
     run_until_caught_up(event_stream(spark, landing_dir), on_batch, f"{store.root}/_streams/{name}", name)
-    return store.read(name).select(
+    return state.read().select(
         "date", "brand", *[F.col(c).cast("long").alias(c) for c in ("views", "carts", "purchases")],
         F.col("revenue").cast(MONEY_SUM).alias("revenue"))
 
 
 # -- sessions -----------------------------------------------------------------------------
 
-def stream_sessions(spark: SparkSession, landing_dir: str, store: TableStore) -> DataFrame:
+def stream_sessions(spark: SparkSession, landing_dir: str, store: TableStore,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Maintain sessions as events land: each batch's sessions are upserted by id.
 
     Durations are the merged first-to-last span, so late events widen a session.
     """
     name = "stream_sessions"
+    state = BucketedState(spark, f"{store.root}/{name}", ["session_id"], buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
-        partial = build_sessions(batch, duration="span")
-        apply_batch(store, name, batch_id,
-                    lambda cur: partial if cur is None else merge_sessions(cur, partial, duration="span"))
+        state.apply(build_sessions(batch, duration="span"), batch_id,
+                    lambda cur, part: part if cur is None else merge_sessions(cur, part, duration="span"))
 
     run_until_caught_up(event_stream(spark, landing_dir), on_batch, f"{store.root}/_streams/{name}", name)
-    return store.read(name)
+    return state.read().select(*SESSION_COLUMNS)
