@@ -86,21 +86,31 @@ def _as_date(d):
     return dt.date.fromisoformat(str(d))
 
 
-def brand_trend(events: DataFrame, brand: str, start_date=None, end_date=None) -> DataFrame:
+def brand_trend(source: DataFrame, brand: str, start_date=None, end_date=None) -> DataFrame:
     """One brand's daily rows, matched case-insensitively, by ascending date.
 
-    Case variants stay separate rows, so one date can give several. Both dates are
-    inclusive; the date range is applied to ``event_time`` as a range so it reaches
-    the Parquet scan. An unknown brand gives no rows (the JSON export reports it).
+    ``source`` is either the stored brand-trends mart (served as is, filtered) or
+    raw events (aggregated after filtering). Case variants stay separate rows, so
+    one date can give several. Both dates are inclusive; on events the range is
+    applied to ``event_time`` as a range so it reaches the Parquet scan. An unknown
+    brand gives no rows (the JSON export reports it).
     """
     start, end = _as_date(start_date), _as_date(end_date)
-    ev = events.where(F.lower(F.col("brand")) == F.lower(F.lit(brand)))
-    if start is not None:
-        ev = ev.where(F.col("event_time") >= ntz_literal(dt.datetime.combine(start, dt.time())))
-    if end is not None:
-        nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        ev = ev.where(F.col("event_time") < ntz_literal(nxt))
-    return brand_daily_activity(ev).select(
+    matched = source.where(F.lower(F.col("brand")) == F.lower(F.lit(brand)))
+    if "event_time" not in source.columns:
+        if start is not None:
+            matched = matched.where(F.col("date") >= F.lit(start.isoformat()).cast("date"))
+        if end is not None:
+            matched = matched.where(F.col("date") <= F.lit(end.isoformat()).cast("date"))
+        daily = matched
+    else:
+        if start is not None:
+            matched = matched.where(F.col("event_time") >= ntz_literal(dt.datetime.combine(start, dt.time())))
+        if end is not None:
+            nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+            matched = matched.where(F.col("event_time") < ntz_literal(nxt))
+        daily = brand_daily_activity(matched)
+    return daily.select(
         "date", "brand", "views", "carts", "purchases", "revenue", "unique_users").orderBy("date", "brand")
 
 

@@ -122,3 +122,10 @@ def test_rounding_is_exact_half_away_from_zero(spark):
     t = spark.createDataFrame([(dt.datetime(2019, 10, 1), dt.datetime(2019, 10, 1, 0, 0, 2, 500000))],
                               "a timestamp_ntz, b timestamp_ntz")
     assert t.select(duration_seconds("a", "b")).first()[0] == 3
+
+
+def test_brand_trend_from_mart_equals_from_events(events):
+    trends = marts.brand_trends(events, dimensions.build_brands(events))
+    from_mart = reports.brand_trend(trends, "ACME", "2019-10-01", "2019-11-01").collect()
+    from_events = reports.brand_trend(events, "ACME", "2019-10-01", "2019-11-01").collect()
+    assert from_mart == from_events and len(from_mart) == 5
