@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import counters, dimensions, incremental, marts, quality, reports, sessions
 from shoplens.plans import loading, rebuild
-from shoplens.session import apply_engine_conf
+from shoplens.session import apply_engine_conf, ensure_checkpoint_dir
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import month_bounds, read_table, scan_event_months as _scan_months
 from shoplens.functions import event_month
@@ -38,7 +38,7 @@ def open_store(spark: SparkSession, job: str, store_root: str | None = None) ->
     the session's shared checkpoint folder."""
     apply_engine_conf(spark)
     if store_root is None:
-        base = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+        base = (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
         store_root = f"{base}/shoplens/{job}-{uuid.uuid4().hex[:12]}"
     return TableStore(spark, store_root)
 

@@ -12,9 +12,10 @@ from shoplens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="shoplens-tests-")
+    # The checkpoint folder comes from the environment's Spark settings; the session
+    # creates a private temporary one only when none is configured.
     session = build_session("local[4]", app_name="shoplens-tests", shuffle_partitions=8, extra={
         "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
     })
     session.sparkContext.setLogLevel("ERROR")
@@ -40,5 +41,6 @@ def sf0001(data_root):
 
 @pytest.fixture()
 def store_root(spark):
-    base = spark.conf.get("spark.checkpoint.dir")
+    base = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="store-", dir=base)
