@@ -11,6 +11,7 @@ what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from shoplens.sources.store import TableStore
 from shoplens.sources.tables import month_bounds, read_table, scan_event_months as _scan_months
 from shoplens.functions import event_month
 
+log = logging.getLogger(__name__)
+
 # Parameters of the reports as the endpoints serve them.
 REPORT_LIMIT = 20
 TOP_BRANDS = 10
@@ -378,9 +381,16 @@ def _trend_brand(events):
 
 
 def brand_trend(spark, tables_dir):
-    """The brand-trends endpoint's rows for the most frequent brand, upper-cased."""
+    """The brand-trends endpoint's rows for the most frequent brand, upper-cased.
+
+    An unknown brand gives no rows and is reported as not found in the log.
+    """
     events = _events(spark, tables_dir)
-    return reports.brand_trend(events, _trend_brand(events), TREND_START, TREND_END)
+    brand = _trend_brand(events)
+    trend = reports.brand_trend(events, brand, TREND_START, TREND_END)
+    if trend.isEmpty():
+        log.warning("brand %r not found between %s and %s", brand, TREND_START, TREND_END)
+    return trend
 
 
 def brand_trend_payload(spark, tables_dir, store_root=None):

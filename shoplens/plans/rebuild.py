@@ -67,7 +67,8 @@ def load_dimensions(events: DataFrame, store: TableStore) -> DataFrame:
     """Rebuild brands, categories, users and products from events, in that order.
 
     Products reference the brand and category ids just written, so they are always
-    rebuilt after them. Returns the stored products' keys and price.
+    rebuilt after them, and stored sessions after the users they reference.
+    Returns the stored products' keys and price.
     """
     brands = store.write(build_brands(events), "brands")
     categories = store.write(build_categories(events), "categories")
@@ -76,6 +77,9 @@ def load_dimensions(events: DataFrame, store: TableStore) -> DataFrame:
         *[F.lit(0).cast("long").alias(c) for c in ("total_sessions", "total_events", "total_purchases")]),
         "users")
     products = store.write(products_from_events(events, brands, categories), "products")
+    if store.exists("sessions"):
+        # Sessions reference users; a stored sessions table is rebuilt after them.
+        store.write(build_sessions(events), "sessions")
     return products.select("product_id", "category_id", "brand_id", "current_price")
 
 
