@@ -14,15 +14,15 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
+from shoplens.functions import event_month
 from shoplens.operators import counters, dimensions, incremental, marts, quality, reports, sessions
 from shoplens.plans import loading, rebuild
 from shoplens.session import apply_engine_conf, ensure_checkpoint_dir
 from shoplens.sources.store import TableStore
-from shoplens.sources.tables import month_bounds, read_table, scan_event_months as _scan_months
-from shoplens.functions import event_month
+from shoplens.sources.tables import read_table
+from shoplens.sources.tables import scan_event_months as _scan_months
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,6 @@ group; no row is dropped for lateness and no in-memory streaming state grows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
