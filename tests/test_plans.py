@@ -78,3 +78,16 @@ def test_refresh_reuses_inputs_built_from_the_same_files(spark, sf001, store_roo
     assert rebuild.events_fingerprint(other) != rebuild.events_fingerprint(events)
     again = read_table(spark, sf001, "shop_events")
     assert rebuild.events_fingerprint(again) == rebuild.events_fingerprint(events)
+
+
+def test_event_level_aggregations_are_hash_based(spark, sf001):
+    events = read_table(spark, sf001, "shop_events")
+    from shoplens.operators import dimensions
+    plan = _plan(dimensions.build_products(events, with_counts=True))
+    # The only sort-based aggregate works on per-(product, month) rows, above the
+    # hash aggregation that reads the events.
+    below_sort = plan.split("SortAggregate")[-1]
+    assert "HashAggregate(keys=[product_id" in below_sort and "FileScan parquet" in below_sort
+    merged = sessions.merge_sessions(read_table(spark, sf001, "session_state"), sessions.build_sessions(events))
+    assert "SortAggregate" not in _plan(merged)
+    assert "SortAggregate" not in _plan(sessions.session_segments(read_table(spark, sf001, "session_state")))
