@@ -153,3 +153,30 @@ def test_csv_files_read_like_lines(spark, sf0001, tmp_path):
     with pytest.raises(ValueError):
         stage_events(from_lines, on_error="fail")
     assert stage_events(from_lines).count() == accepted_events(from_lines).count()
+
+
+def test_redelivered_file_after_commit_is_loaded_again(spark):
+    from shoplens.schemas import LOAD_LOG
+    # Made-up deliveries and ledger rows: a.csv was committed before it was delivered
+    # again; b.csv was committed after its only delivery; c.csv only ever started.
+    t = dt.datetime
+    lines = spark.createDataFrame([
+        ("a.csv", t(2020, 1, 1), 1, HEADER), ("a.csv", t(2020, 2, 1), 1, HEADER),
+        ("b.csv", t(2020, 1, 1), 1, HEADER), ("c.csv", t(2020, 1, 1), 1, HEADER),
+    ], EVENT_LINES)
+    ledger = spark.createDataFrame([
+        (1, "a.csv", "committed", t(2020, 1, 2), t(2020, 1, 2), 0),
+        (2, "b.csv", "failed", t(2020, 1, 2), t(2020, 1, 2), None),
+        (3, "b.csv", "committed", t(2020, 1, 3), t(2020, 1, 3), 0),
+        (4, "c.csv", "started", t(2020, 1, 2), None, None),
+    ], LOAD_LOG)
+    todo = {(r.file_name, r.file_time) for r in loading.files_to_load(lines, ledger).collect()}
+    assert todo == {("a.csv", t(2020, 2, 1)), ("c.csv", t(2020, 1, 1))}
+
+
+def test_create_tables_is_idempotent(spark, store_root):
+    from shoplens.plans import rebuild
+    first = {r.table_name for r in rebuild.create_tables(spark, store_root, "shop_check").collect()}
+    again = {r.table_name for r in rebuild.create_tables(spark, store_root, "shop_check").collect()}
+    assert first == again == {"events", "brands", "categories", "users", "products", "sessions"}
+    assert spark.table("shop_check.events").columns[-1] == "event_month"
