@@ -129,3 +129,28 @@ def test_brand_trend_from_mart_equals_from_events(events):
     from_mart = reports.brand_trend(trends, "ACME", "2019-10-01", "2019-11-01").collect()
     from_events = reports.brand_trend(events, "ACME", "2019-10-01", "2019-11-01").collect()
     assert from_mart == from_events and len(from_mart) == 5
+
+
+def test_collision_report_counts_pairs_per_key(spark, events, monkeypatch):
+    from pyspark.sql import functions as F
+    # Every pair is forced onto one key to exercise the grouping; real md5 keys
+    # of the example do not collide.
+    assert sessions.session_key_collisions(events).count() == 0
+    monkeypatch.setattr(sessions, "session_key", lambda uuid, user: F.lit(42).cast("long"))
+    got = [tuple(r) for r in sessions.session_key_collisions(events).collect()]
+    assert got == [(42, 5)]
+
+
+def test_labels_treat_empty_levels_as_missing(spark):
+    products = spark.createDataFrame(
+        [(1, 1, 1), (2, 2, None), (3, 3, 2), (4, None, 3)],
+        "product_id bigint, category_id int, brand_id int")
+    brands = spark.createDataFrame([(1, "Acme"), (2, ""), (3, None)], "brand_id int, brand_name string")
+    cats = spark.createDataFrame(
+        [(1, "a..c", "a", "", "c"), (2, "x.y", "x", "y", None), (3, None, None, None, None)],
+        "category_id int, category_code string, category_level_1 string, category_level_2 string, "
+        "category_level_3 string")
+    got = {r.product_id: (r.product_name, r.category, r.brand)
+           for r in dimensions.label_products(products, brands, cats).collect()}
+    assert got == {1: ("Product 1", "a", "Acme"), 2: ("Product 2", "x/y", "Unknown"),
+                   3: ("Product 3", "Uncategorized", "Unknown"), 4: ("Product 4", "Uncategorized", "Unknown")}
