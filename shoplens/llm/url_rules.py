@@ -49,8 +49,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
 
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    cuts = F.filter(lengths, lambda n: n <= F.length("path"))
-    expanded = rows.select("host", "path").distinct().select(
+    cuts = F.filter("lengths", lambda n: n <= F.length("path"))
+    expanded = rows.select("host", "path").distinct().withColumn("lengths", lengths).select(
         "host", "path", F.explode(suffixes).alias("suffix"), cuts.alias("cuts")).select(
         "host", "path", "suffix", F.explode("cuts").alias("cut")).select(
         "host", "path", F.sha2(F.concat("suffix", F.lit("\n"), F.expr("substring(path, 1, cut)")), 256).alias("found"))
