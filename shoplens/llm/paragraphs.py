@@ -80,8 +80,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest:
     Returns doc_id, start and stop (bytes of the UTF-8 text), words, cluster_id (of the first
     paragraph in it), first_doc_id (the smallest doc_id that has the paragraph) and kept: true
     where the passage stays, in the first document that has it. A passage is a run of repeated
-    paragraphs with at least ``shortest`` words; up to a paragraph at either end of what
-    really repeats can be missing. Case and punctuation are ignored. Repeats within a single
+    paragraphs with at least ``shortest`` words; at either end, up to a paragraph of what
+    really repeats can be missing, or a few words beside it can be included. Case and punctuation are ignored. Repeats within a single
     document are no repeats here. Documents without repeats, text or id give no rows.
     """
     paragraphs = find_paragraphs(docs)

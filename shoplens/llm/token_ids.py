@@ -2,25 +2,27 @@
 
 Most words of a corpus recur, so every worker keeps the ids of words that it has met and
 asks the tokenizer only for new ones. The ids are those of the whole text: the tokenizers
-used here never join a word with the white space after it.
+used here never join a word with white space or a sign that follows it.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 400_000
-_PIECE = re.compile(r"\s*\S+|\s+")
+WORDS_KEPT = 800_000
+# A text is divided before white space, and behind letters that an ASCII sign follows.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PIECE = re.compile(rf"\s*[^\s{_LETTERS}]*[{_LETTERS}]+(?=[\x00-@\[-`{{-\x7f]|$)|\s*\S+|\s+")
 # White space and separators that tokenizers may class differently: such texts are encoded whole.
 _UNCOMMON = re.compile(r"[^\S \n]|᠎")
 
 
 class WordMemory:
-    """Encode texts to little-endian unsigned 32-bit ids, remembering the ids of words."""
+    """Encode texts to unsigned 32-bit ids in the machine's (little-endian) order, remembering the ids of words."""
 
     def __init__(self, path: str, words_kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_file(path)
@@ -29,16 +31,16 @@ class WordMemory:
         self.words_kept, self.known = words_kept, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts) -> list[bytes]:
         """The ids of every text; none for null and empty texts."""
         pieces = [[t] if _UNCOMMON.search(t) else _PIECE.findall(t) for t in (t or "" for t in texts)]
         if len(self.known) > self.words_kept:
             self.known.clear()
-        new = list({p for text in pieces for p in text} - self.known.keys())
+        new = list(set().union(*pieces) - self.known.keys())
         self.known.update(zip(new, self._encode(new), strict=True))
-        out = [b"".join([self.known[p] for p in text]) for text in pieces]
+        out = [b"".join(map(self.known.__getitem__, text)) for text in pieces]
         for text in pieces:
             if len(text) == 1:
                 self.known.pop(text[0], None)
