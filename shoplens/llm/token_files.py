@@ -20,6 +20,7 @@ from shoplens.llm.token_ids import word_memory
 
 SHARD_IDS = 1 << 20
 ROUNDS, LEAST_USES = 6, 16
+SLOT_BITS = 20
 SHARD = "part int, shard int, doc_ids array<bigint>, sizes array<bigint>, first_rule bigint, rules binary, lengths binary, symbols binary"
 
 
@@ -30,19 +31,26 @@ def build_grammar(ids: np.ndarray, rounds: int = ROUNDS, least_uses: int = LEAST
     rules = [np.empty((0, 2), np.uint32)]
     for _ in range(rounds):
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        ordered = np.sort(pairs)
+        # Only pairs in crowded slots of a small hash table can be frequent; the others are not sorted.
+        slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        crowded = np.flatnonzero((np.bincount(slot, minlength=1 << SLOT_BITS) >= least_uses)[slot])
+        order = np.argsort(pairs[crowded])
+        ordered = pairs[crowded[order]]
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, int)
-        frequent = ordered[edges[:-1]][np.diff(edges) >= least_uses]
+        uses = np.diff(edges)
+        frequent = ordered[edges[:-1]][uses >= least_uses]
         if not len(frequent):
             break
-        which = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
-        at = np.flatnonzero(frequent[which] == pairs)
+        which = np.full(len(pairs), -1)
+        number = np.where(uses >= least_uses, np.cumsum(uses >= least_uses) - 1, -1)
+        which[crowded[order]] = np.repeat(number, uses)
+        at = np.flatnonzero(which >= 0)
         # Of pairs that overlap in a row, every other one is replaced, from the left.
         row_starts = np.flatnonzero(np.concatenate([[True], np.diff(at) > 1]))
         step = np.arange(len(at)) - np.repeat(row_starts, np.diff(np.append(row_starts, len(at))))
         at = at[step % 2 == 0]
-        used, number = np.unique(which[at], return_inverse=True)
-        symbols[at] = np.uint64(first + sum(map(len, rules))) + number.astype(np.uint64)
+        used = np.bincount(which[at], minlength=len(frequent)) > 0
+        symbols[at] = np.uint64(first + sum(map(len, rules)) - 1) + np.cumsum(used).astype(np.uint64)[which[at]]
         rules.append(np.column_stack([frequent[used] >> np.uint64(32), frequent[used] & np.uint64(0xFFFFFFFF)]).astype(np.uint32))
         symbols = np.delete(symbols, at + 1)
     return first, np.concatenate(rules), symbols.astype(np.uint32)

@@ -13,7 +13,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 800_000
+WORDS_KEPT = 500_000
+WORDS_AT_ONCE = 20_000
 # A text is divided before white space, and behind letters that an ASCII sign follows.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PIECE = re.compile(rf"\s*[^\s{_LETTERS}]*[{_LETTERS}]+(?=[\x00-@\[-`{{-\x7f]|$)|\s*\S+|\s+")
@@ -39,7 +40,8 @@ class WordMemory:
         if len(self.known) > self.words_kept:
             self.known.clear()
         new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._encode(new), strict=True))
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self.known.update(zip(new[i:i + WORDS_AT_ONCE], self._encode(new[i:i + WORDS_AT_ONCE]), strict=True))
         out = [b"".join(map(self.known.__getitem__, text)) for text in pieces]
         for text in pieces:
             if len(text) == 1:

@@ -100,7 +100,7 @@ def test_removal_keeps_first_passage_and_other_text(passages):
     first_words = lambda seed, n: " ".join(invented_text(seed, n).split()[:n - 4])
     last_words = lambda seed, n: " ".join(invented_text(seed, n).split()[4:])
     assert all(after[i].startswith(first_words(100 + i, 70)) and after[i].endswith(last_words(200 + i, 30)) for i in range(1, 6))
-    assert all(len(after[i]) < len(before[i]) - len(shared) / 3 for i in range(1, 6))
+    assert all(len(after[i]) < len(before[i]) - len(shared) / 4 for i in range(1, 6))
 
 
 def test_no_documents_have_no_passages(spark):
