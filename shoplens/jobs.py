@@ -126,34 +126,31 @@ def load_dimensions(spark, tables_dir, store_root=None):
 # -- incremental merges ----------------------------------------------------------
 
 def merge_sessions(spark, tables_dir, store_root=None, month=DELTA_MONTH):
-    """Upsert one month's sessions into the stored sessions; record the month."""
+    """Upsert one month's sessions into the stored sessions; record the month with the new version."""
     store = open_store(spark, "merge_sessions", store_root)
-    if month in store.marks("sessions_months"):
+    if month in store.tags("sessions"):
         return store.read("sessions")
     existing = store.read("sessions") if store.exists("sessions") else _t(spark, tables_dir, "session_state")
     delta = sessions.build_sessions(_month_events(spark, tables_dir, month), duration="span")
-    merged = store.write(sessions.merge_sessions(existing, delta), "sessions")
-    store.mark("sessions_months", month)
-    return merged
+    return store.write(sessions.merge_sessions(existing, delta), "sessions", tag=month)
 
 
 def fold_months_into_sessions(spark, tables_dir, store_root=None):
     """Apply every month of events to the stored sessions in calendar order.
 
-    Each applied month is recorded after its version is stored, so a replay skips
-    it and a restart resumes at the first month not yet applied.
+    Each applied month is committed with its version, so a replay skips it and a
+    restart resumes at the first month not yet applied.
     """
     store = open_store(spark, "fold_months_into_sessions", store_root)
     events = _events(spark, tables_dir)
     months = [r[0] for r in events.select(event_month("event_time").alias("m")).distinct().orderBy("m").collect()]
-    done = store.marks("sessions_months")
+    done = store.tags("sessions")
     current = store.read("sessions") if store.exists("sessions") else _t(spark, tables_dir, "session_state")
     for m in months:
         if m in done:
             continue
         delta = sessions.build_sessions(_scan_months(events, [m]), duration="span")
-        current = store.write(sessions.merge_sessions(current, delta), "sessions")
-        store.mark("sessions_months", m)
+        current = store.write(sessions.merge_sessions(current, delta), "sessions", tag=m)
     return current
 
 
@@ -167,13 +164,11 @@ def merge_users(spark, tables_dir, store_root=None, month=DELTA_MONTH):
 def accumulate_product_counters(spark, tables_dir, store_root=None, month=DELTA_MONTH):
     """Add one month's counts to the stored product counters, once per month."""
     store = open_store(spark, "accumulate_product_counters", store_root)
-    if month in store.marks("product_counter_months"):
+    if month in store.tags("products"):
         return store.read("products")
     base = store.read("products") if store.exists("products") else _t(spark, tables_dir, "product_state")
-    out = store.write(counters.accumulate_product_counters(base, _month_events(spark, tables_dir, month)),
-                      "products")
-    store.mark("product_counter_months", month)
-    return out
+    return store.write(counters.accumulate_product_counters(base, _month_events(spark, tables_dir, month)),
+                       "products", tag=month)
 
 
 def insert_new_brands(spark, tables_dir):
@@ -206,9 +201,10 @@ def resume_load_events(spark, tables_dir, store_root=None):
     return loading.resume_load_events(_t(spark, tables_dir, "event_lines"), _t(spark, tables_dir, "load_log"), store)
 
 
-def validate_events(spark, tables_dir):
-    """Rejected raw lines with the first rule each breaks."""
-    return loading.validate_events(_t(spark, tables_dir, "event_lines"))
+def validate_events(spark, tables_dir, store_root=None):
+    """Rejected raw lines with the first rule each breaks, stored as the quarantine table."""
+    store = open_store(spark, "validate_events", store_root)
+    return loading.validate_events(_t(spark, tables_dir, "event_lines"), store)
 
 
 def event_file_audit(spark, tables_dir):
@@ -264,16 +260,11 @@ def refresh_marts(spark, tables_dir, store_root=None):
 
 
 def update_aggregates(spark, tables_dir, store_root=None):
-    """Recount product and user counters from all events, store them, report totals.
-
-    Sessions are the stored sessions merged with those of the events.
-    """
+    """Recount product and user counters from all events, store them, report totals."""
     store = open_store(spark, "update_aggregates", store_root)
     events = _events(spark, tables_dir)
     store.write(_t(spark, tables_dir, "product_state"), "products")
     store.write(_t(spark, tables_dir, "user_state"), "users")
-    store.write(sessions.merge_sessions(_t(spark, tables_dir, "session_state"), sessions.build_sessions(events)),
-                "sessions")
     return rebuild.update_aggregates(events, store)
 
 
@@ -466,10 +457,8 @@ def product_counters(spark, tables_dir):
 
 
 def user_counters(spark, tables_dir):
-    """Stored users' counters recounted from all events and sessions."""
-    events = _events(spark, tables_dir)
-    all_sessions = sessions.merge_sessions(_t(spark, tables_dir, "session_state"), sessions.build_sessions(events))
-    return counters.user_counters(_t(spark, tables_dir, "user_state"), events, all_sessions)
+    """Stored users' counters recounted from all events."""
+    return counters.user_counters(_t(spark, tables_dir, "user_state"), _events(spark, tables_dir))
 
 
 def product_totals(spark, tables_dir):

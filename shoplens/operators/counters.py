@@ -45,22 +45,18 @@ def accumulate_product_counters(products: DataFrame, month_events: DataFrame) ->
     return joined.select(*out).select(*PRODUCT_COLUMNS)
 
 
-def user_counters(users: DataFrame, events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Recount each stored user's sessions, events (any type) and purchase events.
+def user_counters(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Recount each stored user's distinct sessions, events (any type) and purchase events.
 
-    Sessions are counted from the sessions table, events from all events, with or
-    without a session. Users without activity get 0; unknown users are ignored.
+    All three come from one aggregation of the events. Users without events get 0;
+    unknown users are ignored, and so are stored counter values.
     """
-    per_user_events = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_events"), count_type("purchase").alias("_purchases"))
-    per_user_sessions = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_sessions"))
-    joined = users.join(per_user_events, "user_id", "left").join(per_user_sessions, "user_id", "left")
-    return joined.select(
-        "user_id", "first_seen", "last_seen",
-        F.coalesce(F.col("_sessions"), F.lit(0)).cast("long").alias("total_sessions"),
-        F.coalesce(F.col("_events"), F.lit(0)).cast("long").alias("total_events"),
-        F.coalesce(F.col("_purchases"), F.lit(0)).cast("long").alias("total_purchases"),
-    ).select(*USER_COLUMNS)
+    per_user = events.groupBy("user_id").agg(
+        F.count_distinct("user_session").alias("total_sessions"),
+        F.count(F.lit(1)).alias("total_events"), count_type("purchase").alias("total_purchases"))
+    return users.select("user_id").join(per_user, "user_id", "left").select(
+        "user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                     for c in ("total_sessions", "total_events", "total_purchases")])
 
 
 def users_with_counters(events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -92,8 +88,8 @@ def user_totals(users: DataFrame) -> DataFrame:
         F.sum("total_sessions").cast("long").alias("total_sessions"),
         F.sum("total_events").cast("long").alias("total_events"),
         F.sum("total_purchases").cast("long").alias("total_purchases"),
-        F.count(F.lit(1)).alias("total_users"),
-        F.count_if(F.col("total_purchases") > 0).alias("users_with_purchases"))
+        F.count(F.lit(1)).alias("user_count"),
+        F.count_if(F.col("total_purchases") > 0).alias("users_with_purchase"))
 
 
 # ---------------------------------------------------------------------------------
@@ -127,29 +123,20 @@ SELECT CAST(sum(total_views) AS BIGINT) AS total_views, CAST(sum(total_carts) AS
 
 USER_TOTALS_SQL = """
 SELECT CAST(sum(total_sessions) AS BIGINT) AS total_sessions, CAST(sum(total_events) AS BIGINT) AS total_events,
-       CAST(sum(total_purchases) AS BIGINT) AS total_purchases, count(*) AS total_users,
-       count(*) FILTER (WHERE total_purchases > 0) AS users_with_purchases FROM user_state
+       CAST(sum(total_purchases) AS BIGINT) AS total_purchases, count(*) AS user_count,
+       count(*) FILTER (WHERE total_purchases > 0) AS users_with_purchase FROM user_state
 """
 
 
-def _user_counters_sql() -> str:
-    from shoplens.functions.columns import sql_session_key
-    return f"""
-WITH d AS (SELECT DISTINCT {sql_session_key('user_session', 'user_id')} AS session_id, user_id
-           FROM shop_events WHERE user_session IS NOT NULL),
-u AS (SELECT session_id, user_id, 0 AS side FROM session_state UNION ALL SELECT session_id, user_id, 1 FROM d),
-m AS (SELECT session_id, coalesce(min(user_id) FILTER (WHERE side = 0), min(user_id) FILTER (WHERE side = 1)) AS user_id
-      FROM u GROUP BY session_id),
-sc AS (SELECT user_id, count(*) AS n FROM m GROUP BY user_id),
-ec AS (SELECT user_id, count(*) AS e, count(*) FILTER (WHERE event_type = 'purchase') AS p FROM shop_events GROUP BY user_id)
-SELECT us.user_id, us.first_seen, us.last_seen, CAST(coalesce(sc.n, 0) AS BIGINT) AS total_sessions,
-       CAST(coalesce(ec.e, 0) AS BIGINT) AS total_events, CAST(coalesce(ec.p, 0) AS BIGINT) AS total_purchases
-FROM user_state us LEFT JOIN sc ON sc.user_id = us.user_id LEFT JOIN ec ON ec.user_id = us.user_id
+USER_COUNTERS_SQL = """
+SELECT u.user_id, CAST(coalesce(c.s, 0) AS BIGINT) AS total_sessions, CAST(coalesce(c.e, 0) AS BIGINT) AS total_events,
+       CAST(coalesce(c.p, 0) AS BIGINT) AS total_purchases
+FROM user_state u LEFT JOIN (
+  SELECT user_id, count(DISTINCT user_session) AS s, count(*) AS e, count(*) FILTER (WHERE event_type = 'purchase') AS p
+  FROM shop_events GROUP BY user_id) c
+ON c.user_id = u.user_id
 """
 
-
-USER_COUNTERS_SQL = _user_counters_sql()
-
 UPDATE_AGGREGATES_SQL = f"""
 WITH pc AS ({PRODUCT_COUNTERS_SQL}), uc AS ({USER_COUNTERS_SQL})
 SELECT (SELECT CAST(sum(total_views) AS BIGINT) FROM pc) AS total_views,
@@ -158,7 +145,7 @@ SELECT (SELECT CAST(sum(total_views) AS BIGINT) FROM pc) AS total_views,
        (SELECT count(*) FROM pc) AS product_count,
        (SELECT CAST(sum(total_sessions) AS BIGINT) FROM uc) AS total_sessions,
        (SELECT CAST(sum(total_events) AS BIGINT) FROM uc) AS total_events,
-       (SELECT CAST(sum(total_purchases) AS BIGINT) FROM uc) AS user_purchases,
-       (SELECT count(*) FROM uc) AS total_users,
-       (SELECT count(*) FILTER (WHERE total_purchases > 0) FROM uc) AS users_with_purchases
+       (SELECT CAST(sum(total_purchases) AS BIGINT) FROM uc) AS total_user_purchases,
+       (SELECT count(*) FROM uc) AS user_count,
+       (SELECT count(*) FILTER (WHERE total_purchases > 0) FROM uc) AS users_with_purchase
 """

@@ -9,7 +9,7 @@ from shoplens.functions import (
     FUNNEL_STAGES, brand_label, count_type, category_label, category_level, event_month, mean_money,
     product_name, session_key,
 )
-from shoplens.operators.keys import broadcast_if_small, number_dimension, number_rows
+from shoplens.operators.keys import number_dimension, number_rows
 from shoplens.session import ensure_checkpoint_dir
 
 
@@ -166,9 +166,9 @@ def attach_dimension_keys(df: DataFrame, brands: DataFrame, categories: DataFram
     A null or unknown code gets the null member's id; an unknown brand stays null.
     Both dimensions are broadcast after a size check.
     """
-    cats = broadcast_if_small(categories.where(F.col("category_code").isNotNull())
+    cats = (categories.where(F.col("category_code").isNotNull())
                               .select(F.col("category_code").alias("_code"), F.col("category_id").alias("_cid")))
-    brs = broadcast_if_small(brands.select(F.col("brand_name").alias("_bname"), F.col("brand_id").alias("_bid")))
+    brs = (brands.select(F.col("brand_name").alias("_bname"), F.col("brand_id").alias("_bid")))
     out = (df.join(cats, F.col(code_col) == F.col("_code"), "left")
            .join(brs, F.col(brand_col) == F.col("_bname"), "left"))
     return out.withColumn("category_id", F.coalesce(F.col("_cid"), null_category_id(categories)).cast("int")) \
@@ -194,8 +194,8 @@ def products_from_events(events: DataFrame, brands: DataFrame, categories: DataF
 
 def enrich_products(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with ``brand_name`` and three category levels joined on by id; no row dropped."""
-    brs = broadcast_if_small(brands.select("brand_id", "brand_name"))
-    cats = broadcast_if_small(categories.select(
+    brs = (brands.select("brand_id", "brand_name"))
+    cats = (categories.select(
         "category_id", "category_level_1", "category_level_2", "category_level_3"))
     return products.join(brs, "brand_id", "left").join(cats, "category_id", "left").select(
         *products.columns, "brand_name", "category_level_1", "category_level_2", "category_level_3")

@@ -9,7 +9,7 @@ from shoplens.operators.dimensions import (
     _brand_values, _first_seen_codes, attach_dimension_keys, build_products, build_users,
     category_levels,
 )
-from shoplens.operators.keys import broadcast_if_small, number_dimension
+from shoplens.operators.keys import number_dimension
 from shoplens.schemas import PRODUCT_COLUMNS, USER_COLUMNS
 
 _USER_COUNTERS = ("total_sessions", "total_events", "total_purchases")
@@ -48,7 +48,7 @@ def insert_new_products(products: DataFrame, events: DataFrame, brands: DataFram
     size-checked broadcast list of known ids, so a hot product is never shuffled into
     one task), so the work grows with the new products, not with the whole history.
     """
-    known = broadcast_if_small(products.select("product_id"))
+    known = (products.select("product_id"))
     unseen = events.join(known, "product_id", "left_anti")
     described = attach_dimension_keys(build_products(unseen), brands, categories)
     zero = F.lit(0).cast("long")

@@ -1,25 +1,10 @@
-"""Surrogate keys and size-checked broadcasts."""
+"""Surrogate keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped whole to every executor. Brand and category tables
-# hold hundreds of rows; anything past this bound is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even when the
-    table turns out to be large; a large table is left to the planner's shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def number_dimension(df: DataFrame, order, name: str, start=1) -> DataFrame:
     """Number the rows of a deduplicated dimension from ``start`` in ``order``.
 

@@ -9,7 +9,6 @@ from shoplens.functions import (
     FUNNEL_STAGES, count_type, event_date, event_month, percent, purchase_revenue,
 )
 from shoplens.operators.dimensions import enrich_products
-from shoplens.operators.keys import broadcast_if_small
 from shoplens.schemas import MONEY_SUM
 
 MART_NAMES = (
@@ -123,7 +122,7 @@ def brand_trends(events: DataFrame, brands: DataFrame) -> DataFrame:
     Aggregated first, then joined to the (size-checked, broadcast) brand table.
     """
     daily = brand_daily_activity(events)
-    ids = broadcast_if_small(brands.select(F.col("brand_name").alias("brand"), "brand_id"))
+    ids = (brands.select(F.col("brand_name").alias("brand"), "brand_id"))
     return daily.join(ids, "brand", "left").select(
         "date", "brand", F.col("brand_id").cast("int").alias("brand_id"),
         "views", "carts", "purchases", "unique_users", "revenue")
@@ -154,7 +153,7 @@ def daily_brand_stats(events: DataFrame, brands: DataFrame) -> DataFrame:
         event_date("event_time").alias("date"), F.col("brand").alias("brand_name")).agg(
         count_type("view").alias("views"), count_type("cart").alias("carts"),
         count_type("purchase").alias("purchases"))
-    names = broadcast_if_small(brands.select("brand_name").where(F.col("brand_name").isNotNull()).distinct())
+    names = (brands.select("brand_name").where(F.col("brand_name").isNotNull()).distinct())
     return daily.join(names, "brand_name", "left_semi").select(
         "date", "brand_name", "views", "carts", "purchases")
 

@@ -23,22 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import count_type, session_key
+from shoplens.session import ensure_checkpoint_dir
 
 FEATURES = ("early_events", "early_views", "early_carts", "early_removals", "early_wishlists",
             "early_products", "early_seconds", "log_mean_price", "log_max_price", "start_hour", "weekend")
 
 
 def session_features(events: DataFrame, window_seconds: int = 300) -> DataFrame:
-    """One row per session: outcome, start/end and features of its opening window."""
+    """One row per session that has not bought when its opening window closes.
+
+    Holds the later outcome, start/end and features of all events in the window. A session
+    that bought within the window is decided, so it is neither learnt from nor scored.
+    """
     ev = events.where(F.col("user_session").isNotNull())
     keys = ["user_session", "user_id"]
     bounds = ev.groupBy(*keys).agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.min(F.when(F.col("event_type") == "purchase", F.col("event_time"))).alias("first_purchase"))
     limit = F.timestamp_add("SECOND", F.lit(window_seconds), F.col("session_start"))
-    early = ev.join(bounds, keys).where(
-        (F.col("event_time") < limit)
-        & (F.col("first_purchase").isNull() | (F.col("event_time") < F.col("first_purchase"))))
+    bounds = bounds.where(F.col("first_purchase").isNull() | (F.col("first_purchase") >= limit))
+    early = ev.join(bounds, keys).where(F.col("event_time") < limit)
     feats = early.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("early_events"),
         count_type("view").alias("early_views"), count_type("cart").alias("early_carts"),
@@ -59,13 +63,14 @@ def session_features(events: DataFrame, window_seconds: int = 300) -> DataFrame:
 
 def purchase_propensity(events: DataFrame, window_seconds: int = 300, settle_seconds: int = 86400,
                         train_fraction: float = 0.8) -> DataFrame:
-    """Score every session; train on early known sessions, hold out later known ones.
+    """Score every undecided session; train on early known sessions, hold out later known ones.
 
     Returns ``session_id, user_id, session_start, split, label, probability`` where
     split is 'train', 'holdout' (known outcome, not trained on) or 'open' (outcome
     not yet known) and label is null for open sessions.
     """
-    sessions = session_features(events, window_seconds)
+    ensure_checkpoint_dir(events.sparkSession)
+    sessions = session_features(events, window_seconds).checkpoint()
     last = events.select(F.max("event_time")).scalar()
     known = F.col("session_end") <= F.timestamp_add("SECOND", F.lit(-settle_seconds), last)
     span = sessions.agg(F.min("session_start").alias("a"), F.max("session_start").alias("b"))

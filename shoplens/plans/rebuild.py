@@ -13,7 +13,7 @@ leaves every earlier table intact.
 
 from __future__ import annotations
 
-import hashlib
+import logging
 import time
 from collections.abc import Callable
 
@@ -31,8 +31,11 @@ from shoplens.operators.marts import (
 )
 from shoplens.operators.sessions import build_sessions, session_segments
 from shoplens.plans.loading import load_events
+from shoplens.schemas import USER_COLUMNS
 from shoplens.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def create_tables(spark: SparkSession, root: str, database: str = "shop") -> DataFrame:
     """Create the database and the empty fact, dimension and session tables if absent.
@@ -86,61 +89,31 @@ def load_dimensions(events: DataFrame, store: TableStore) -> DataFrame:
 def update_aggregates(events: DataFrame, store: TableStore) -> DataFrame:
     """Recount product and user counters from all events, store them, report totals.
 
-    Needs stored ``products``, ``users`` and ``sessions`` (see :func:`rebuild_inputs`).
+    Needs stored ``products`` and ``users``; counters are replaced, never added to.
     """
     products = store.write(products_with_counters(store.read("products"), events), "products")
-    users = store.write(user_counters(store.read("users"), events, store.read("sessions")), "users")
+    seen = store.read("users").select("user_id", "first_seen", "last_seen")
+    users = store.write(seen.join(user_counters(seen, events), "user_id").select(*USER_COLUMNS), "users")
     p = product_totals(products)
-    u = user_totals(users).withColumnRenamed("total_purchases", "user_purchases")
+    u = user_totals(users).withColumnRenamed("total_purchases", "total_user_purchases")
     cols = ["total_views", "total_carts", "total_purchases", "product_count",
-            "total_sessions", "total_events", "user_purchases", "total_users", "users_with_purchases"]
+            "total_sessions", "total_events", "total_user_purchases", "user_count", "users_with_purchase"]
     # Two one-row summaries side by side: stacked, then each column's single value.
     stacked = p.unionByName(u, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
-_INPUT_TABLES = ("brands", "categories", "products", "sessions", "users")
-
-
-def events_fingerprint(events: DataFrame) -> str | None:
-    """Identity of ``events``: its query plan and the files behind it, or None.
-
-    Both come from metadata (no scan). Parquet writers never reuse file names, so
-    new or replaced data changes the file list; a different filter or projection
-    changes the plan's semantic hash.
-    """
-    files = sorted(events.inputFiles())
-    if not files:
-        return None
-    text = f"{events.semanticHash()}\n" + "\n".join(files)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()
-
-
-def rebuild_inputs(events: DataFrame, store: TableStore, fingerprint: str | None = None) -> dict[str, DataFrame]:
-    """Dimensions, sessions and counters the marts depend on, rebuilt from events.
-
-    Five scans of the events: brands, categories, products with their counters (one
-    aggregation), sessions, and users with their counters (one aggregation). Each
-    version is tagged with ``fingerprint`` so a later refresh can tell it is current.
-    """
-    brands = store.write(build_brands(events), "brands", tag=fingerprint)
-    categories = store.write(build_categories(events), "categories", tag=fingerprint)
-    products = store.write(products_from_events(events, brands, categories, with_counts=True), "products",
-                           tag=fingerprint)
-    sessions = store.write(build_sessions(events), "sessions", tag=fingerprint)
-    users = store.write(users_with_counters(events, sessions), "users", tag=fingerprint)
+def rebuild_inputs(events: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+    """Dimensions, sessions and counters the marts depend on, always rebuilt from the events."""
+    brands = store.write(build_brands(events), "brands")
+    categories = store.write(build_categories(events), "categories")
+    products = store.write(products_from_events(events, brands, categories, with_counts=True), "products")
+    sessions = store.write(build_sessions(events), "sessions")
+    users = store.write(users_with_counters(events, sessions), "users")
     return {"brands": brands, "categories": categories, "products": products,
             "sessions": sessions, "users": users}
 
 
-def current_inputs(events: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    """The stored inputs when they were built from these very events, else rebuilt ones."""
-    fingerprint = events_fingerprint(events)
-    if fingerprint is not None and all(store.current_tag(t) == fingerprint for t in _INPUT_TABLES):
-        return {t: store.read(t) for t in _INPUT_TABLES}
-    return rebuild_inputs(events, store, fingerprint)
-
-
 def mart_builders(events: DataFrame, inputs: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """The five marts as deferred plans over events and the rebuilt inputs."""
     b, c, p, s = inputs["brands"], inputs["categories"], inputs["products"], inputs["sessions"]
@@ -167,7 +140,7 @@ def _store_mart(store: TableStore, name: str, df: DataFrame) -> int:
 
 def build_marts(events: DataFrame, store: TableStore, inputs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild the marts' inputs, then store the five marts; one row count per mart."""
-    inputs = inputs or rebuild_inputs(events, store, events_fingerprint(events))
+    inputs = inputs or rebuild_inputs(events, store)
     rows = [(name, _store_mart(store, name, plan())) for name, plan in mart_builders(events, inputs).items()]
     return store.spark.createDataFrame(rows, "mart_name string, row_count bigint")
 
@@ -176,12 +149,11 @@ def refresh_marts(events: DataFrame, store: TableStore, names=MART_NAMES,
                   inputs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Recompute marts while their old versions stay readable; continue past failures.
 
-    Sessions and counters are rebuilt first unless the stored ones were built from
-    the same event files (see :func:`current_inputs`). Each mart reports 'ok' or
+    Dimensions, sessions and counters are rebuilt first. Each mart reports 'ok' or
     'failed', its row count (null when failed) and the seconds it took; a failed
     mart keeps its previous version.
     """
-    inputs = inputs or current_inputs(events, store)
+    inputs = inputs or rebuild_inputs(events, store)
     builders = mart_builders(events, inputs)
     rows = []
     for name in names:
@@ -189,6 +161,7 @@ def refresh_marts(events: DataFrame, store: TableStore, names=MART_NAMES,
         try:
             n, status = _store_mart(store, name, builders[name]()), "ok"
         except Exception:
+            log.exception("mart %s keeps its previous version", name)
             n, status = None, "failed"
         rows.append((name, status, n, round(time.perf_counter() - t0, 3)))
     return store.spark.createDataFrame(rows, "mart_name string, status string, row_count bigint, seconds double")

@@ -71,6 +71,11 @@ class TableStore:
         latest = self._latest(name)
         return latest[1] if latest else None
 
+    def tags(self, name: str) -> set[str]:
+        """Tags of all committed versions of ``name`` (for example the months applied to it)."""
+        ledger = self._ledger_df(name)
+        return set() if ledger is None else {r.tag for r in ledger.where("tag IS NOT NULL").select("tag").collect()}
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 

@@ -87,16 +87,18 @@ def test_odd_lines_get_their_first_broken_rule(spark):
         good: None,
         "﻿" + good + "\r": None,
         '2019-10-01 00:00:00,view,1,,"a,b","O""Neil",,7,': None,
-        "2019-02-30 00:00:00,view,1,2,a,b,1,7,": "bad_event_time",
-        "2019-10-01 00:00:00,,1,2,a,b,1,7,": "missing_event_type",
-        "2019-10-01 00:00:00," + "v" * 21 + ",1,2,a,b,1,7,": "event_type_too_long",
-        "2019-10-01 00:00:00,view,1x,2,a,b,1,7,": "bad_product_id",
-        "2019-10-01 00:00:00,view,1,2,a,b,1.234,7,": "bad_price",
-        "2019-10-01 00:00:00,view,1,2,a,b,100000000.00,7,": "bad_price",
-        "2019-10-01 00:00:00,view,1,2,a,b,1,,": "missing_user_id",
-        "2019-10-01 00:00:00,view,1,2,a,b,1,7,not-a-uuid": "bad_user_session",
+        "2019-02-30 00:00:00,view,1,2,a,b,1,7,": "event_time",
+        "2019-10-01 00:00:00,,1,2,a,b,1,7,": "event_type",
+        "2019-10-01 00:00:00," + "v" * 21 + ",1,2,a,b,1,7,": "event_type",
+        "2019-10-01 00:00:00,view,1x,2,a,b,1,7,": "product_id",
+        "2019-10-01 00:00:00,view,1,2,a,b,1.234,7,": "price",
+        "2019-10-01 00:00:00,view,1,2,a,b,100000000.00,7,": "price",
+        "2019-10-01 00:00:00,view,1,2,a,b,1,,": "user_id",
+        "2019-10-01 00:00:00,view,1,2,a,b,1,7,not-a-uuid": "user_session",
         "2019-10-01 00:00:00,view,1,2,a,b,1,7": "field_count",
         good + ",extra": "field_count",
+        "": "field_count",
+        "  ": "field_count",
     }
     rows = [("f.csv", dt.datetime(2020, 1, 1), i + 1, line) for i, line in enumerate(cases)]
     got = parse_lines(spark.createDataFrame(rows, EVENT_LINES)).orderBy("line_no").collect()

@@ -1,10 +1,11 @@
 """Plan shape: filters reach the scan, no Python evaluation, and store versioning."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
-from shoplens.operators import marts, sessions
-from shoplens.plans import rebuild
+from shoplens.operators import counters, marts, sessions
+from shoplens.plans import loading, rebuild
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import read_table
 
@@ -66,18 +67,46 @@ def test_session_numbering_is_dense_and_ordered(spark, sf001, store_root):
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
 
 
-def test_refresh_reuses_inputs_built_from_the_same_files(spark, sf001, store_root):
-    events = read_table(spark, sf001, "shop_events")
-    store = TableStore(spark, store_root)
-    rebuild.build_marts(events, store)
-    before = store.current_path("sessions")
-    status = rebuild.refresh_marts(events, store).collect()
+def test_refresh_sees_events_replaced_in_place(spark, sf001, store_root):
+    path = f"{store_root}/shop_events.parquet"
+    all_events = read_table(spark, sf001, "shop_events")
+    all_events.where("event_time < '2019-11-01'").coalesce(1).write.parquet(path)
+    store = TableStore(spark, f"{store_root}/store")
+    rebuild.build_marts(spark.read.parquet(path), store)
+    fewer = store.read("sessions").count()
+    all_events.write.mode("overwrite").parquet(path)
+    status = rebuild.refresh_marts(spark.read.parquet(path), store).collect()
     assert all(r.status == "ok" for r in status)
-    assert store.current_path("sessions") == before
-    other = read_table(spark, sf001, "shop_events").where("event_type <> 'wishlist'")
-    assert rebuild.events_fingerprint(other) != rebuild.events_fingerprint(events)
-    again = read_table(spark, sf001, "shop_events")
-    assert rebuild.events_fingerprint(again) == rebuild.events_fingerprint(events)
+    assert store.read("sessions").count() > fewer
+
+
+def test_user_counters_by_hand(spark):
+    # Made-up events for this test.
+    events = spark.createDataFrame([(1, "s", "view"), (1, "s", "purchase"), (1, "t", "purchase"), (1, None, "wishlist"), (9, "x", "view")],
+                                   "user_id bigint, user_session string, event_type string")
+    users = spark.createDataFrame([(1, 50), (2, 60)], "user_id bigint, total_events bigint")
+    found = counters.user_counters(users, events)
+    assert found.columns == ["user_id", "total_sessions", "total_events", "total_purchases"]
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 4, 2), (2, 0, 0, 0)]
+    assert counters.user_totals(found).first().asDict() == {
+        "total_sessions": 2, "total_events": 4, "total_purchases": 2, "user_count": 2, "users_with_purchase": 1}
+
+
+@pytest.mark.parametrize("job, table", [(jobs.merge_sessions, "sessions"), (jobs.fold_months_into_sessions, "sessions"),
+                                        (jobs.accumulate_product_counters, "products")])
+def test_a_rerun_of_a_monthly_job_changes_nothing(spark, sf0001, store_root, job, table):
+    first = sorted(map(tuple, job(spark, sf0001, store_root=store_root).collect()), key=str)
+    path = TableStore(spark, store_root).current_path(table)
+    assert sorted(map(tuple, job(spark, sf0001, store_root=store_root).collect()), key=str) == first
+    assert TableStore(spark, store_root).current_path(table) == path
+
+
+def test_fact_write_needs_rows_and_can_append(spark, sf0001, store_root):
+    events = read_table(spark, sf0001, "shop_events")
+    once = loading.write_event_partitions(events, f"{store_root}/facts").count()
+    with pytest.raises(loading.EmptyLoadError):
+        loading.write_event_partitions(events.limit(0), f"{store_root}/facts")
+    assert loading.write_event_partitions(events, f"{store_root}/facts", mode="append").count() == 2 * once
 
 
 def test_event_level_aggregations_are_hash_based(spark, sf001):
