@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.shared import store
-from shoplens.llm.words import mix, overlaps, shingle_hashes, word_hashes
+from shoplens.llm.words import mix, overlap_table, overlaps, shingle_hashes, word_hashes
 
 SIMILARITY = 0.8
 REGISTERS, BAND_SIZE = 64, 4
 SMALL_BUCKET = 64
+# Texts of either side that one task compares at a time within a crowd.
+BLOCK = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,6 +103,43 @@ def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float = SIMIL
     return both.mapInArrow(_compare, "a bigint, b bigint, similarity double").where(F.col("similarity") >= similarity)
 
 
+def _place(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``component`` to ``members``: that of ``groups``, or the key of a text without links."""
+    return store(members.join(groups, F.col("key") == F.col("node"), "left").select(
+        "bucket", "n", "key", F.coalesce("component", "key").alias("component")), "buckets")
+
+
+def _links_in_crowds(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between texts of different components that share a bucket of ``placed``.
+
+    Buckets whose largest component is the same form a crowd. Every text outside that
+    component is compared with all texts of the crowd, in blocks of ``BLOCK`` by ``BLOCK``
+    texts that spread over the tasks. Of the links between a text and a component one is kept.
+    """
+    def compare(outside: pa.Table, inside: pa.Table) -> pa.Table:
+        sides = [shingle_hashes(*word_hashes(t["text"].to_pylist())) for t in (outside, inside)]
+        own, other = outside["component"].to_numpy(), inside["component"].to_numpy()
+        near = (overlap_table(*sides) >= similarity) & (own[:, None] != other)
+        a, b = np.nonzero(near)
+        _, first = np.unique(np.stack([a, np.unique(other, return_inverse=True)[1][b]]), axis=1, return_index=True)
+        return pa.table({"a": outside["key"].to_numpy()[a[first]], "b": inside["key"].to_numpy()[b[first]]})
+
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("held"))
+    crowds = parts.groupBy(F.col("bucket").alias("of")).agg(
+        F.max_by("component", F.struct("held", "component")).alias("crowd"), F.count("*").alias("parts")).where("parts > 1")
+    crowd = store(placed.join(crowds, F.col("bucket") == F.col("of")).select("crowd", "key", "component").distinct(), "crowds")
+    apart = F.col("component") != F.col("crowd")
+    blocks = crowd.groupBy("crowd").agg(F.ceil(F.count_if(apart) / BLOCK).alias("rows"), F.ceil(F.count("*") / BLOCK).alias("columns"))
+    whole = crowd.join(texts, "key").join(blocks, "crowd")
+    own = lambda count: F.pmod(F.xxhash64("key"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    outside = whole.where(apart).withColumn("row", own("rows")).withColumn("column", every("columns"))
+    inside = whole.withColumn("column", own("columns")).withColumn("row", every("rows"))
+    at = ["crowd", "row", "column"]
+    grouped = lambda side: side.select([F.col(c).alias(c) for c in (*at, "key", "component", "text")]).groupBy(at)
+    return grouped(outside).cogroup(grouped(inside)).applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents whose texts are near copies of each other, directly or in a chain.
 
@@ -110,12 +149,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     of equal texts. Of repeated rows with the group's smallest doc_id all stay. Null ids are
     grouped like others, but a group is named by a null only if it has no other id.
 
-    In every bucket of a band all texts are compared with the one that meets most others
-    over all bands, which in a group of edited copies is the text they come from. In
-    buckets of up to ``SMALL_BUCKET`` different texts, those still in different groups are
-    then all compared with each other. The work grows with the members of a bucket, never
-    with their pairs; in larger buckets two texts that are near each other, but not near
-    the bucket's centre, are linked only if another band or a chain of copies joins them.
+    Of texts that share a bucket of a band, none that are near each other stay in different
+    groups. First all texts of a bucket are compared with the one that meets most others over
+    all bands, which in a group of edited copies is the text they come from. Only texts that
+    are then still in different groups are compared with each other: pair by pair in buckets
+    of up to ``SMALL_BUCKET`` different texts, and in larger ones block by block, where only
+    the links found leave a task.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     signed = store(rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>").dropDuplicates(["key"]), "bands")
@@ -132,12 +171,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     links = store(verified_links(tried, texts, similarity).select("a", "b"), "links")
     groups = connected_components(links)
 
-    placed = store(members.where(F.col("n") <= SMALL_BUCKET).join(groups, F.col("key") == F.col("node"), "left").select(
-        "bucket", "key", F.coalesce("component", "key").alias("component")), "buckets")
+    placed = _place(members.where(F.col("n") <= SMALL_BUCKET), groups)
     other = placed.select(F.col("bucket").alias("of"), F.col("key").alias("b"), F.col("component").alias("elsewhere"))
     apart = placed.join(other, (F.col("bucket") == F.col("of")) & (F.col("key") < F.col("b")) & (F.col("component") != F.col("elsewhere")))
     rest = apart.select(F.col("key").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(verified_links(rest, texts, similarity).select("a", "b")))
+    links = store(links.union(verified_links(rest, texts, similarity).select("a", "b")), "links")
+    groups = connected_components(links)
+
+    crowded = members.where(F.col("n") > SMALL_BUCKET)
+    if not crowded.isEmpty():
+        groups = connected_components(links.union(_links_in_crowds(_place(crowded, groups), texts, similarity)))
 
     ids = rows.select("doc_id", "key").join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "key").alias("component"))

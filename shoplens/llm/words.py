@@ -113,3 +113,30 @@ def overlaps(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     shared = np.bincount(pair[first], np.minimum(in_a, in_b), n)
     union = np.bincount(pair[first], np.maximum(in_a, in_b), n)
     return shared / np.maximum(union, 1)
+
+
+def _tell_repeats_apart(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Shingles with their number among equal ones of the same text mixed in, so that multisets become sets."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    order = np.lexsort((shingles, owner))
+    ordered, text = shingles[order], owner[order]
+    new = np.concatenate([[True], (ordered[1:] != ordered[:-1]) | (text[1:] != text[:-1])])[:len(order)]
+    place = np.arange(len(order))
+    out = np.empty_like(shingles)
+    out[order] = mix(ordered + (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64))
+    return out
+
+
+def overlap_table(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of multisets of shingles, of every text of ``a`` (rows) with every text of ``b``."""
+    known, which = np.unique(np.concatenate([_tell_repeats_apart(*a), _tell_repeats_apart(*b)]), return_inverse=True)
+    in_a, in_b = which[:len(a[0])], which[len(a[0]):]
+    sizes = np.diff(b[1])
+    out = np.zeros((len(a[1]) - 1, len(sizes)))
+    for i, (start, stop) in enumerate(zip(a[1][:-1], a[1][1:], strict=True)):
+        held = np.zeros(len(known), bool)
+        held[in_a[start:stop]] = True
+        met = np.concatenate([[0], np.cumsum(held[in_b])])
+        shared = met[b[1][1:]] - met[b[1][:-1]]
+        out[i] = shared / np.maximum(stop - start + sizes - shared, 1)
+    return out

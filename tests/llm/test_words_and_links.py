@@ -37,6 +37,11 @@ def test_overlap_equals_counting_shingles(monkeypatch):
         assert np.allclose(words.overlaps(*sides), [plain_overlap(*p) for p in pairs])
 
 
+def test_overlap_table_equals_counting_shingles():
+    sides = [words.shingle_hashes(*words.word_hashes(texts)) for texts in (TEXTS, TEXTS[::-1])]
+    assert np.allclose(words.overlap_table(*sides), [[plain_overlap(a, b) for b in TEXTS[::-1]] for a in TEXTS])
+
+
 def test_signature_agreement_estimates_weighted_similarity():
     agree, exact = [], []
     for seed in range(150):
@@ -75,6 +80,22 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    # Edited copies of one text, near the limit: many are near each other but not near the centre.
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng, base = random.Random(3), invented_text(8, 150)
+    texts = [edited(base, *rng.sample(range(150), rng.randint(1, 5))) for _ in range(60)]
+    near = [(a, b) for a, b in itertools.combinations(range(60), 2) if plain_overlap(texts[a], texts[b]) >= 0.8]
+    group = list(range(60))
+    for _ in group:
+        for a, b in near:
+            group[a] = group[b] = min(group[a], group[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert 1 < len(set(group)) and [found[i] for i in range(60)] == group
+
+
 @pytest.fixture(scope="module")
 def passages(spark):
     shared = invented_text(77, 60)
