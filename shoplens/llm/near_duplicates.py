@@ -109,6 +109,11 @@ def _place(members: DataFrame, groups: DataFrame) -> DataFrame:
         "bucket", "n", "key", F.coalesce("component", "key").alias("component")), "buckets")
 
 
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more ``links`` join them; those known are stars, so few rounds are left."""
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def _links_in_crowds(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between texts of different components that share a bucket of ``placed``.
 
@@ -175,12 +180,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     other = placed.select(F.col("bucket").alias("of"), F.col("key").alias("b"), F.col("component").alias("elsewhere"))
     apart = placed.join(other, (F.col("bucket") == F.col("of")) & (F.col("key") < F.col("b")) & (F.col("component") != F.col("elsewhere")))
     rest = apart.select(F.col("key").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti")
-    links = store(links.union(verified_links(rest, texts, similarity).select("a", "b")), "links")
-    groups = connected_components(links)
+    groups = _merge(groups, verified_links(rest, texts, similarity).select("a", "b"))
 
     crowded = members.where(F.col("n") > SMALL_BUCKET)
     if not crowded.isEmpty():
-        groups = connected_components(links.union(_links_in_crowds(_place(crowded, groups), texts, similarity)))
+        groups = _merge(groups, _links_in_crowds(_place(crowded, groups), texts, similarity))
 
     ids = rows.select("doc_id", "key").join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "key").alias("component"))
