@@ -195,6 +195,12 @@ def load_events(spark, tables_dir, store_root=None):
     return loading.load_events(_t(spark, tables_dir, "event_lines"), store)
 
 
+def load_csv_files(spark, csv_dir, store_root=None):
+    """Load all event CSV files of the folder ``csv_dir`` into the month-partitioned fact table."""
+    store = open_store(spark, "load_csv_files", store_root)
+    return loading.load_event_files(spark, csv_dir, store)
+
+
 def resume_load_events(spark, tables_dir, store_root=None):
     """Load only the raw files the ledger does not show committed."""
     store = open_store(spark, "resume_load_events", store_root)
@@ -371,25 +377,25 @@ def _trend_brand(events):
     return top.upper() if top is not None else ""
 
 
-def brand_trend(spark, tables_dir):
-    """The brand-trends endpoint's rows for the most frequent brand, upper-cased.
+def brand_trend(spark, tables_dir, brand=None, start=TREND_START, end=TREND_END):
+    """The brand-trends endpoint's rows for ``brand`` (default: the most frequent, upper-cased).
 
     An unknown brand gives no rows and is reported as not found in the log.
     """
     events = _events(spark, tables_dir)
-    brand = _trend_brand(events)
-    trend = reports.brand_trend(events, brand, TREND_START, TREND_END)
+    brand = _trend_brand(events) if brand is None else brand
+    trend = reports.brand_trend(events, brand, start, end)
     if trend.isEmpty():
-        log.warning("brand %r not found between %s and %s", brand, TREND_START, TREND_END)
+        log.warning("brand %r not found between %s and %s", brand, start, end)
     return trend
 
 
-def brand_trend_payload(spark, tables_dir, store_root=None):
+def brand_trend_payload(spark, tables_dir, store_root=None, brand=None, start=TREND_START, end=TREND_END):
     """The brand-trends endpoint's JSON document, written as a file and read back."""
     store = open_store(spark, "brand_trend_payload", store_root)
     events = _events(spark, tables_dir)
-    brand = _trend_brand(events)
-    payload = reports.brand_trend_payload(reports.brand_trend(events, brand, TREND_START, TREND_END), brand)
+    brand = _trend_brand(events) if brand is None else brand
+    payload = reports.brand_trend_payload(reports.brand_trend(events, brand, start, end), brand, events)
     return reports.write_payload(payload, f"{store.root}/brand_trend.json")
 
 
@@ -400,6 +406,26 @@ def funnel_payload(spark, tables_dir, store_root=None):
     return reports.write_payload(payload, f"{store.root}/funnel.json")
 
 
+def top_converting_payload(spark, tables_dir, store_root=None, limit=REPORT_LIMIT):
+    """The top-converting endpoint's JSON document, written as a file and read back."""
+    store = open_store(spark, "top_converting_payload", store_root)
+    return reports.write_payload(reports.top_converting_payload(top_converting(spark, tables_dir, limit)),
+                                 f"{store.root}/top_converting.json")
+
+
+def top_abandoned_payload(spark, tables_dir, store_root=None, limit=REPORT_LIMIT):
+    """The abandoned-carts endpoint's JSON document, written as a file and read back."""
+    store = open_store(spark, "top_abandoned_payload", store_root)
+    return reports.write_payload(reports.top_abandoned_payload(top_abandoned(spark, tables_dir, limit)),
+                                 f"{store.root}/top_abandoned.json")
+
+
+def session_payload(spark, tables_dir, store_root=None):
+    """The session endpoint's JSON document, written as a file and read back."""
+    store = open_store(spark, "session_payload", store_root)
+    return reports.write_payload(reports.session_payload(session_report(spark, tables_dir)), f"{store.root}/sessions.json")
+
+
 def brand_totals(spark, tables_dir):
     """Purchases and revenue per brand."""
     return reports.brand_totals(_events(spark, tables_dir))

@@ -10,7 +10,7 @@ from shoplens.functions import (
     product_name, session_key,
 )
 from shoplens.operators.keys import number_dimension, number_rows
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.schemas import MONEY_SUM
 
 
 # Product counter columns and the event type each counts.
@@ -55,44 +55,9 @@ def build_users(events: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
 
 
-def _earliest_value(col: str):
-    """Aggregate: the value of the earliest row where it is non-null (ties: smallest).
-
-    Sort-based fallback (its buffer is a struct holding a string).
-    """
-    return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("event_time"), F.col(col))))
-
-
-# Largest number of distinct codes or brands turned into a broadcast rank dictionary.
-RANK_DICTIONARY_LIMIT = 1_000_000
-_RANK_SPAN = 10_000_000  # > RANK_DICTIONARY_LIMIT, so (time, rank) packs without overlap
-
-
-def _rank_dictionary(events: DataFrame, col: str) -> DataFrame | None:
-    """Distinct non-null values of ``col`` ranked 1.. in code-point order, or None when
-    there are more than :data:`RANK_DICTIONARY_LIMIT` (too many to broadcast).
-
-    Both the distinct values and the numbered dictionary are checkpointed to the
-    shared checkpoint folder, so the events are scanned once per dictionary.
-    """
-    ensure_checkpoint_dir(events.sparkSession)
-    values = events.where(F.col(col).isNotNull()).select(F.col(col).alias("_value")).distinct().checkpoint()
-    if values.count() > RANK_DICTIONARY_LIMIT:
-        return None
-    return number_dimension(values, [F.col("_value")], "_rank").checkpoint()
-
-
-def _packed_earliest(col: str):
-    """Aggregate over rows carrying ``_rank_<col>``: min of (event time, value rank)
-    packed into one decimal, so the aggregation buffer is a number (hash aggregation)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                              F.col("event_time")).cast("decimal(38,0)")
-    packed = micros * _RANK_SPAN + F.col(f"_rank_{col}")
-    return F.min(F.when(F.col(f"_rank_{col}").isNotNull(), packed))
-
-
-def _unpack_rank(packed: str):
-    return F.pmod(F.col(packed), F.lit(_RANK_SPAN)).cast("int")
+def _earliest(col: str):
+    """Aggregate: the value of ``col`` that was seen first (ties: smallest); nulls never count."""
+    return F.min(F.when(F.col(col).isNotNull(), F.struct("first_time", col)))[col].alias(col)
 
 
 def build_products(events: DataFrame, scope: str = "first_period", with_counts: bool = False) -> DataFrame:
@@ -105,53 +70,24 @@ def build_products(events: DataFrame, scope: str = "first_period", with_counts:
     ``with_counts`` the same pass also counts each product's views, carts and
     purchases over all months (``total_*`` columns), saving a second scan.
 
-    The pass over the events is a hash aggregation keyed by (product, month): codes
-    and brands are replaced by their code-point rank from small broadcast
-    dictionaries (size-checked), and "earliest row, ties by smallest value" becomes
-    the minimum of (time, rank) packed into one number. Map-side partial aggregation
-    keeps a product holding a large share of events from overloading one task. The
-    second step works on at most one row per product and month.
+    One hash aggregation reads the events, down to a row for each product, month, code
+    and brand; all later steps work on these few rows.
     """
     if scope not in ("first_period", "all"):
         raise ValueError("scope must be 'first_period' or 'all'")
-    code_dict = _rank_dictionary(events, "category_code")
-    brand_dict = _rank_dictionary(events, "brand")
-    packed = code_dict is not None and brand_dict is not None
-    keys = ["product_id"] + (["event_month"] if scope == "first_period" else [])
-    src = events.select("product_id", "event_time", "category_code", "brand", "price", "event_type")
-    if scope == "first_period":
-        src = src.withColumn("event_month", event_month("event_time"))
-    if packed:
-        for col, d in (("category_code", code_dict), ("brand", brand_dict)):
-            src = src.join(F.broadcast(d.select(F.col("_value").alias(col), F.col("_rank").alias(f"_rank_{col}"))),
-                           col, "left")
-        firsts = [_packed_earliest("category_code").alias("code"), _packed_earliest("brand").alias("brand_first")]
-    else:
-        firsts = [_earliest_value("category_code").alias("code"), _earliest_value("brand").alias("brand_first")]
-    counted = [count_type(t).alias(c) for c, t in PRODUCT_COUNTERS.items()] if with_counts else []
-    per_period = src.groupBy(*keys).agg(
-        *firsts, F.sum("price").alias("price_sum"), F.count("price").alias("price_n"), *counted)
-    if scope == "first_period":
-        per_period = per_period.groupBy("product_id").agg(
-            F.min(F.struct("event_month", "code", "brand_first", "price_sum", "price_n")).alias("p"),
-            *[F.sum(c).alias(c) for c in (PRODUCT_COUNTERS if with_counts else ())],
-        ).select("product_id", "p.code", "p.brand_first", "p.price_sum", "p.price_n",
-                 *(PRODUCT_COUNTERS if with_counts else ()))
-    if packed:
-        per_period = per_period.withColumn("_code_rank", _unpack_rank("code")) \
-            .withColumn("_brand_rank", _unpack_rank("brand_first"))
-        per_period = per_period.join(F.broadcast(code_dict.select(
-            F.col("_rank").alias("_code_rank"), F.col("_value").alias("category_code"))), "_code_rank", "left")
-        per_period = per_period.join(F.broadcast(brand_dict.select(
-            F.col("_rank").alias("_brand_rank"), F.col("_value").alias("brand"))), "_brand_rank", "left")
-    else:
-        per_period = per_period.withColumn("category_code", F.col("code.category_code")) \
-            .withColumn("brand", F.col("brand_first.brand"))
-    return per_period.select(
-        "product_id", "category_code", "brand",
-        mean_money("price_sum", "price_n").alias("current_price"),
-        *[F.col(c).cast("long").alias(c) for c in (PRODUCT_COUNTERS if with_counts else ())],
-    )
+    month = event_month("event_time") if scope == "first_period" else F.lit("all")
+    totals = list(PRODUCT_COUNTERS) if with_counts else []
+    variants = events.groupBy("product_id", month.alias("event_month"), "category_code", "brand").agg(
+        F.min("event_time").alias("first_time"), F.sum("price").alias("price_sum"), F.count("price").alias("price_n"),
+        *[count_type(PRODUCT_COUNTERS[c]).alias(c) for c in totals])
+    described = ["category_code", "brand", "price_sum", "price_n"]
+    months = variants.groupBy("product_id", "event_month").agg(
+        _earliest("category_code"), _earliest("brand"), F.sum("price_sum").cast(MONEY_SUM).alias("price_sum"),
+        F.sum("price_n").alias("price_n"), *[F.sum(c).alias(c) for c in totals])
+    products = months.groupBy("product_id").agg(
+        F.min_by(F.struct(*described), "event_month").alias("p"), *[F.sum(c).cast("long").alias(c) for c in totals])
+    return products.select("product_id", "p.*", *totals).select(
+        "product_id", "category_code", "brand", mean_money("price_sum", "price_n").alias("current_price"), *totals)
 
 
 def null_category_id(categories: DataFrame):
@@ -236,13 +172,11 @@ def normalize_events(events: DataFrame, brands: DataFrame, categories: DataFrame
 
 def dimension_counts(events: DataFrame) -> DataFrame:
     """Distinct brands (non-empty), category codes, users and products."""
-    b = F.col("brand")
-    return events.agg(
-        F.count_distinct(F.when(b != "", b)).alias("brands"),
-        F.count_distinct("category_code").alias("categories"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("product_id").alias("products"),
-    )
+    counted = {"brands": F.when(F.col("brand") != "", F.col("brand")), "categories": F.col("category_code"),
+               "users": F.col("user_id"), "products": F.col("product_id")}
+    # Each count reads its own column; together in one aggregate they would copy every event four times.
+    return events.sparkSession.range(1).select(
+        *[events.select(values.alias(name)).distinct().agg(F.count(name)).scalar().alias(name) for name, values in counted.items()])
 
 
 # ---------------------------------------------------------------------------------

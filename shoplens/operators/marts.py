@@ -24,29 +24,34 @@ def _funnel_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type").isin(*FUNNEL_STAGES))
 
 
-def funnel_by_month(events: DataFrame) -> DataFrame:
-    """Events, distinct users and distinct products per (month, stage)."""
-    return _funnel_events(events).groupBy(
-        event_month("event_time").alias("event_month"), "event_type").agg(
-        F.count(F.lit(1)).alias("event_count"),
+def _count_ids(events: DataFrame, *keys: str) -> DataFrame:
+    """Events, distinct users and distinct products per ``keys``.
+
+    Events are first counted by user and product, so the distinct counts read those pairs only.
+    """
+    pairs = events.groupBy(*keys, "user_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(*keys).agg(
+        F.sum("n").alias("event_count"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("product_id").alias("unique_products"))
 
 
+def funnel_by_month(events: DataFrame) -> DataFrame:
+    """Events, distinct users and distinct products per (month, stage)."""
+    return _count_ids(_funnel_events(events).withColumn("event_month", event_month("event_time")), "event_month", "event_type")
+
+
 def sales_funnel(events: DataFrame, distinct: str = "per_month") -> DataFrame:
     """Events, users and products per funnel stage; a stage without events has no row.
 
     ``distinct="per_month"`` counts uniques within each calendar month and sums the
     months, so a user active in three months counts three times (the stored mart's
     definition). ``distinct="global"`` counts true distinct ids over the whole period.
-    Either way the distinct counts group on (stage[, month], id) first, which spreads
-    a hot stage over all tasks.
+    Either way events are first counted by user and product, which spreads a hot stage
+    over all tasks.
     """
     if distinct == "global":
-        return _funnel_events(events).groupBy("event_type").agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.count_distinct("user_id").alias("unique_users"),
-            F.count_distinct("product_id").alias("unique_products"))
+        return _count_ids(_funnel_events(events), "event_type")
     if distinct != "per_month":
         raise ValueError("distinct must be 'per_month' or 'global'")
     return funnel_by_month(events).groupBy("event_type").agg(
@@ -128,12 +133,16 @@ def brand_trends(events: DataFrame, brands: DataFrame) -> DataFrame:
         "views", "carts", "purchases", "unique_users", "revenue")
 
 
-def approx_daily_brand_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (date, brand): exact row count and a HyperLogLog++ estimate of users."""
+def approx_daily_brand_users(events: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Per (date, brand): exact row count and an estimate of users.
+
+    The HyperLogLog sketches of up to ``2 ** lg_size`` slots stay small in groups of few
+    users, which most are; the standard error is below 1%.
+    """
     return events.where(F.col("brand").isNotNull()).groupBy(
         event_date("event_time").alias("date"), "brand").agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).alias("approx_users"))
 
 
 def daily_product_stats(events: DataFrame) -> DataFrame:

@@ -165,13 +165,35 @@ def funnel_payload(report: DataFrame) -> DataFrame:
     return report.agg(F.to_json(doc, _JSON_OPTS).alias("payload"))
 
 
-def brand_trend_payload(trend: DataFrame, brand: str) -> DataFrame:
+def _list_payload(report: DataFrame, name: str, order, counted: bool = False) -> DataFrame:
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    items = F.sort_array(F.collect_list(F.struct("position", F.struct(*report.columns).alias("item"))))["item"].alias(name)
+    total = [F.count(F.lit(1)).alias("total_count")] if counted else []
+    return report.select(position, "*").agg(F.to_json(F.struct(items, *total), _JSON_OPTS).alias("payload"))
+
+
+def top_converting_payload(report: DataFrame) -> DataFrame:
+    """The top-converting report as ``{"products": [...], "total_count": n}`` (one row)."""
+    return _list_payload(report, "products", [F.desc("conversion_rate"), F.desc("purchases"), "product_id"], counted=True)
+
+
+def top_abandoned_payload(report: DataFrame) -> DataFrame:
+    """The abandoned-carts report as ``{"products": [...], "total_count": n}`` (one row)."""
+    return _list_payload(report, "products", [F.desc("abandonment_count"), "product_id"], counted=True)
+
+
+def session_payload(report: DataFrame) -> DataFrame:
+    """The session report as ``{"segments": [...]}`` in report order (one row)."""
+    return _list_payload(report, "segments", [_ordinal("user_segment", SEGMENTS)])
+
+
+def brand_trend_payload(trend: DataFrame, brand: str, source: DataFrame | None = None) -> DataFrame:
     """One brand's trend as the endpoint's JSON document (one row).
 
-    Raises ``LookupError`` when the brand has no rows, as the endpoint answers
-    "not found".
+    Without rows, ``LookupError`` tells that the brand was not found, unless ``source``
+    (any table with a ``brand`` column) knows it: then the list is empty and ``date_range`` null.
     """
-    if trend.isEmpty():
+    if trend.isEmpty() and (source is None or source.where(F.lower("brand") == F.lower(F.lit(brand))).isEmpty()):
         raise LookupError(f"brand {brand!r} not found")
     items = F.sort_array(F.collect_list(F.struct(
         "date", "brand", "views", "carts", "purchases", "revenue", "unique_users")))
@@ -182,8 +204,9 @@ def brand_trend_payload(trend: DataFrame, brand: str) -> DataFrame:
     doc = F.struct(
         rows.alias("trends"), F.lit(brand).alias("brand"),
         F.count(F.lit(1)).alias("total_records"),
-        F.struct(F.date_format(F.min("date"), "yyyy-MM-dd").alias("start"),
-                 F.date_format(F.max("date"), "yyyy-MM-dd").alias("end")).alias("date_range"))
+        F.when(F.count(F.lit(1)) > 0, F.struct(
+            F.date_format(F.min("date"), "yyyy-MM-dd").alias("start"),
+            F.date_format(F.max("date"), "yyyy-MM-dd").alias("end"))).alias("date_range"))
     return trend.agg(F.to_json(doc, _JSON_OPTS).alias("payload"))
 
 

@@ -113,3 +113,20 @@ def test_propensity_beats_chance_on_held_out_sessions(spark, sf001):
     assert scored.where("probability < 0 OR probability > 1").count() == 0
     assert scored.select("session_id").distinct().count() == scored.count()
     assert holdout_auc(scored) > 0.55
+
+
+def test_report_documents_list_their_rows_in_order(spark, sf0001):
+    for document, report, name in ((jobs.top_converting_payload, jobs.top_converting, "products"),
+                                   (jobs.top_abandoned_payload, jobs.top_abandoned, "products"),
+                                   (jobs.session_payload, jobs.session_report, "segments")):
+        found, rows = json.loads(document(spark, sf0001).first().payload), report(spark, sf0001).collect()
+        assert [tuple(i) for i in found[name]] == [tuple(r.asDict()) for r in rows]
+        key = next(iter(found[name][0])) if rows else None
+        assert [i[key] for i in found[name]] == [r[key] for r in rows]
+        assert found.get("total_count", len(rows)) == len(rows)
+
+
+def test_command_line_arguments_reach_the_job():
+    from shoplens.__main__ import job_arguments
+    assert job_arguments("top_converting", ["limit=5"]) == {"limit": 5}
+    assert job_arguments("brand_trend", ["brand=a=b", "start=2019-12-01"]) == {"brand": "a=b", "start": "2019-12-01"}

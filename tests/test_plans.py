@@ -120,3 +120,11 @@ def test_event_level_aggregations_are_hash_based(spark, sf001):
     merged = sessions.merge_sessions(read_table(spark, sf001, "session_state"), sessions.build_sessions(events))
     assert "SortAggregate" not in _plan(merged)
     assert "SortAggregate" not in _plan(sessions.session_segments(read_table(spark, sf001, "session_state")))
+
+
+def test_distinct_counts_do_not_copy_events(spark, sf0001):
+    events = read_table(spark, sf0001, "shop_events")
+    from shoplens.operators import dimensions
+    assert "Expand" not in _plan(dimensions.dimension_counts(events))
+    below = _plan(marts.funnel_by_month(events)).split("Expand")[-1]
+    assert "HashAggregate" in below and "FileScan" in below
