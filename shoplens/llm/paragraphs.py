@@ -1,6 +1,7 @@
 """Passages that repeat across documents.
 
-Repeated passages can begin anywhere, so paragraphs are found by content: a text is cut
+Runs of words that documents share are found whole, to the word where they really end. To
+these come near copies. They can begin anywhere, so paragraphs are found by content: a text is cut
 where a hash of two neighbouring words is the smallest around. The same passage is cut at
 the same words in every document. Paragraphs that share their smallest or largest shingle
 hash are compared by exact Jaccard similarity, and clusters of them are repeats.
@@ -16,15 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.passages import shared_runs
 from shoplens.llm.shared import store
 from shoplens.llm.words import SHINGLE, mix, overlaps, shingle_hashes, word_hashes, words_in_place
 
 SIMILARITY = 0.8
 # A cut has the smallest hash among so many words to either side: paragraphs have some 13 words.
 REACH = 6
-# Repeated paragraphs that follow each other must have so many words together.
+# Repeated words that follow each other are a passage from this number on.
 SHORTEST_PASSAGE = 16
-PARAGRAPH = "doc_id bigint, n int, start bigint, stop bigint, words int, hash bigint, low bigint, high bigint"
+PARAGRAPH = "doc_id bigint, place int, start bigint, stop bigint, words int, hash bigint, low bigint, high bigint"
+
+PASSAGE = "doc_id bigint, start bigint, stop bigint, words bigint, cluster_id bigint, first_doc_id bigint, kept boolean"
+PASSAGE_COLUMNS = [column.split()[0] for column in PASSAGE.split(", ")]
 
 
 def paragraph_ends(words: np.ndarray, offsets: np.ndarray, reach: int = REACH) -> np.ndarray:
@@ -48,21 +53,19 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = paragraph_ends(words, offsets)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
         text = np.searchsorted(offsets, starts, "right") - 1
-        number = np.arange(len(ends)) - np.searchsorted(ends, offsets[text], "right")
         shingles, held = shingle_hashes(words, np.concatenate([starts, ends[-1:]]) if len(ends) else np.zeros(1, np.int64))
         signed = [f.reduceat(shingles, held[:-1]).view(np.int64) if len(ends) else np.empty(0, np.int64)
                   for f in (np.add, np.minimum, np.maximum)]
         long = ends - starts >= SHINGLE
-        columns = [number.astype(np.int32), first[starts], last[ends - 1], (ends - starts).astype(np.int32), *signed]
+        columns = [(starts - offsets[text]).astype(np.int32), first[starts], last[ends - 1], (ends - starts).astype(np.int32), *signed]
         ids = batch.column("doc_id").take(pa.array(text[long]))
         yield pa.RecordBatch.from_arrays([ids, *(pa.array(c[long]) for c in columns)],
-                                         names=["doc_id", "n", "start", "stop", "words", "hash", "low", "high"])
+                                         names=["doc_id", "place", "start", "stop", "words", "hash", "low", "high"])
 
 
 def find_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of at least five words: where they are (bytes of the UTF-8 text) and their hashes."""
-    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    return known.select(F.col("doc_id").cast("long"), "text").mapInArrow(_find, PARAGRAPH)
+    """Paragraphs of at least five words: where they are (first word, and bytes of the UTF-8 text) and their hashes."""
+    return docs.select("doc_id", "text").mapInArrow(_find, PARAGRAPH)
 
 
 def _similar(a: str, b: str) -> DataFrame:
@@ -74,22 +77,55 @@ def _similar(a: str, b: str) -> DataFrame:
     return compare(a, b)
 
 
+def _passages(shortest: int):
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first, last, offsets = words_in_place(batch.column("text").to_pylist())
+            doc_ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("parts")
+            place, until, cluster, first_doc = (f.to_numpy(zero_copy_only=False) for f in parts.flatten().flatten())
+            text = np.repeat(np.arange(len(doc_ids)), parts.value_lengths().to_numpy(zero_copy_only=False))
+            begin, end, known = offsets[text] + place, offsets[text] + until, first_doc < doc_ids[text]
+
+            count = lambda some: np.cumsum(np.bincount(begin[some], minlength=len(first) + 1) - np.bincount(end[some], minlength=len(first) + 1))
+            at = np.flatnonzero(count(slice(None)))
+            owner, cut = np.searchsorted(offsets, at, "right") - 1, count(known)[at] > 0
+            apart = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(owner) != 0)])[:len(at)]
+            piece = np.flatnonzero(apart | np.concatenate([[True], cut[1:] != cut[:-1]])[:len(at)])
+            words = np.diff(np.append(piece, len(at)))
+            long = words >= shortest
+            piece, words = piece[long], words[long]
+
+            # The part of the same kind that ends first behind the first word.
+            leading = np.empty(len(piece), np.int64)
+            for kind in (False, True):
+                some = np.flatnonzero(known == kind)
+                some = some[np.lexsort((cluster[some], end[some]))]
+                mine = cut[piece] == kind
+                leading[mine] = some[np.searchsorted(end[some], at[piece[mine]], "right")]
+            columns = [doc_ids[owner[piece]], first[at[piece]], last[at[piece] + words - 1], words, cluster[leading], first_doc[leading], ~cut[piece]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=PASSAGE_COLUMNS)
+    return join
+
+
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest: int = SHORTEST_PASSAGE) -> DataFrame:
     """Passages that occur in more than one document, one row for each occurrence.
 
     Returns doc_id, start and stop (bytes of the UTF-8 text), words, cluster_id (of the first
-    paragraph in it), first_doc_id (the smallest doc_id that has the paragraph) and kept: true
-    where the passage stays, in the first document that has it. A passage is a run of repeated
-    paragraphs with at least ``shortest`` words; at either end, up to a paragraph of what
-    really repeats can be missing, or a few words beside it can be included. Case and punctuation are ignored. Repeats within a single
-    document are no repeats here. Documents without repeats, text or id give no rows.
+    part of it), first_doc_id (the smallest doc_id that has this part) and kept: true where the
+    passage stays, as no document with a smaller doc_id has it. A passage is a run of repeated
+    words, at least ``shortest`` of them. Every run of that length that documents share word by
+    word is found to its ends; at the ends of near copies, up to a paragraph of what really
+    repeats can be missing, or a few words beside it can be included. Case and punctuation are
+    ignored. Repeats within a single document are no repeats here. Documents without repeats,
+    text or id give no rows.
     """
+    docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     paragraphs = find_paragraphs(docs)
     in_buckets = paragraphs.withColumn("bucket", F.explode(F.array("low", "high")))
     shared = in_buckets.groupBy(F.col("bucket").alias("of")).agg(
         F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("hash").alias("centre")).where("a < b").select("of", "centre")
     members = store(in_buckets.join(shared, F.col("bucket") == F.col("of")).select(
-        "doc_id", "n", "start", "stop", "words", "hash", "centre"), "members")
+        "doc_id", "place", "start", "stop", "words", "hash", "centre"), "members")
 
     pairs = store(members.where("hash <> centre").select("hash", "centre").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("hash", "centre")).alias("hash")).distinct()
@@ -101,16 +137,16 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest:
     links = compared.where(_similar("left", "right") >= similarity).select(F.col("hash").alias("a"), F.col("centre").alias("b"))
     groups = connected_components(links)
 
-    placed = members.drop("centre").dropDuplicates(["doc_id", "n"]).join(groups, F.col("hash") == F.col("node"), "left").withColumn(
+    placed = members.drop("centre").dropDuplicates(["doc_id", "place"]).join(groups, F.col("hash") == F.col("node"), "left").withColumn(
         "cluster", F.coalesce("component", "hash"))
     clusters = placed.groupBy(F.col("cluster").alias("of")).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    repeats = placed.join(clusters, F.col("cluster") == F.col("of")).withColumn("kept", F.col("doc_id") == F.col("first_doc_id"))
+    near = placed.join(clusters, F.col("cluster") == F.col("of")).select(
+        "doc_id", "place", (F.col("place") + F.col("words")).alias("until"), "cluster", "first_doc_id")
 
-    run = F.col("n") - F.row_number().over(Window.partitionBy("doc_id", "kept").orderBy("n"))
-    return repeats.withColumn("run", run).groupBy("doc_id", "kept", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"),
-        F.min_by("cluster", "n").alias("cluster_id"), F.min_by("first_doc_id", "n").alias("first_doc_id")).where(
-        F.col("words") >= shortest).select("doc_id", "start", "stop", "words", "cluster_id", "first_doc_id", "kept")
+    parts = near.union(shared_runs(docs, shortest)).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("place", "until", "cluster", "first_doc_id")).alias("parts"))
+    held = docs.join(parts, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "parts")
+    return store(held.mapInArrow(_passages(shortest), PASSAGE), "passages")
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:

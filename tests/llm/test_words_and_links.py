@@ -121,7 +121,18 @@ def test_removal_keeps_first_passage_and_other_text(passages):
     first_words = lambda seed, n: " ".join(invented_text(seed, n).split()[:n - 4])
     last_words = lambda seed, n: " ".join(invented_text(seed, n).split()[4:])
     assert all(after[i].startswith(first_words(100 + i, 70)) and after[i].endswith(last_words(200 + i, 30)) for i in range(1, 6))
-    assert all(len(after[i]) < len(before[i]) - len(shared) / 4 for i in range(1, 6))
+    assert all(len(after[i]) <= len(before[i]) - len(shared) for i in range(1, 6))
+
+
+def test_short_passages_are_found_to_their_ends(spark):
+    # Two documents for each passage, of 16 to 55 words; one of 15 words is too short.
+    shared = {n: invented_text(1000 + n, n) for n in range(15, 56)}
+    rows = [(2 * n + k, f"{invented_text(2000 + 2 * n + k, 40)} {text}, {invented_text(3000 + 2 * n + k, 20)}") for n, text in shared.items() for k in (0, 1)]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    spans = {r.doc_id: dict(rows)[r.doc_id].encode()[r.start:r.stop].decode() for r in found}
+    assert len(found) == len(spans) == 2 * 40 and 30 not in spans
+    assert all(shared[i // 2] in span and len(span.split()) <= i // 2 + 4 for i, span in spans.items())
+    assert all(r.kept == (r.doc_id % 2 == 0) and r.first_doc_id == r.doc_id // 2 * 2 for r in found)
 
 
 def test_no_documents_have_no_passages(spark):
