@@ -92,7 +92,8 @@ def _passages(shortest: int):
             apart = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(owner) != 0)])[:len(at)]
             piece = np.flatnonzero(apart | np.concatenate([[True], cut[1:] != cut[:-1]])[:len(at)])
             words = np.diff(np.append(piece, len(at)))
-            long = words >= shortest
+            run = np.cumsum(apart)[piece] - 1
+            long = np.bincount(run, words)[run] >= shortest
             piece, words = piece[long], words[long]
 
             # The part of the same kind that ends first behind the first word.
@@ -112,8 +113,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest:
 
     Returns doc_id, start and stop (bytes of the UTF-8 text), words, cluster_id (of the first
     part of it), first_doc_id (the smallest doc_id that has this part) and kept: true where the
-    passage stays, as no document with a smaller doc_id has it. A passage is a run of repeated
-    words, at least ``shortest`` of them. Every run of that length that documents share word by
+    passage stays, as no document with a smaller doc_id has it. Passages are runs of repeated
+    words, at least ``shortest`` of them, divided where ``kept`` changes. Every run of that length that documents share word by
     word is found to its ends; at the ends of near copies, up to a paragraph of what really
     repeats can be missing, or a few words beside it can be included. Case and punctuation are
     ignored. Repeats within a single document are no repeats here. Documents without repeats,

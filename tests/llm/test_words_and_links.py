@@ -135,5 +135,19 @@ def test_short_passages_are_found_to_their_ends(spark):
     assert all(r.kept == (r.doc_id % 2 == 0) and r.first_doc_id == r.doc_id // 2 * 2 for r in found)
 
 
+def test_run_with_kept_and_repeated_parts_counts_as_a_whole(spark):
+    # Document 2 has the middle from document 1 and is the first to have what is around it.
+    parts = [invented_text(4000 + i, 12).split() for i in range(3)]
+    whole = " ".join(sum(parts, []))
+    rows = [(1, f"{invented_text(4010, 30)} {' '.join(parts[0][-4:] + parts[1] + parts[2][:4])} {invented_text(4011, 30)}"),
+            *((i, f"{invented_text(4010 + 2 * i, 30)} {whole} {invented_text(4011 + 2 * i, 30)}") for i in (2, 3))]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    of = {i: sorted((r for r in found if r.doc_id == i), key=lambda r: r.start) for i in (1, 2, 3)}
+    assert [r.kept for r in of[2]] == [True, False, True] and [r.first_doc_id for r in of[2]] == [2, 1, 2]
+    for i in (2, 3):
+        text = dict(rows)[i].encode()
+        assert set(whole.split()) <= set(" ".join(text[r.start:r.stop].decode() for r in of[i]).split())
+
+
 def test_no_documents_have_no_passages(spark):
     assert paragraphs.repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
