@@ -10,7 +10,7 @@ overlap of the whole texts decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.shared import store
-from shoplens.llm.words import mix, overlap_table, overlaps, shingle_hashes, word_hashes
+from shoplens.llm.words import distinct_shingles, mix, overlap_table, overlaps, shingle_hashes, word_hashes
 
 SIMILARITY = 0.8
 REGISTERS, BAND_SIZE = 64, 4
@@ -88,19 +88,27 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key"), bands], names=["key", "bands"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = [shingle_hashes(*word_hashes(batch.column(c).to_pylist())) for c in ("text_a", "text_b")]
-        near = pa.array(overlaps(*sides), pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), near], names=["a", "b", "similarity"])
+def _shingles(texts: list[str], multiset: bool) -> tuple[np.ndarray, np.ndarray]:
+    found = shingle_hashes(*word_hashes(texts))
+    return found if multiset else distinct_shingles(*found)
+
+
+def _compare(multiset: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [_shingles(batch.column(c).to_pylist(), multiset) for c in ("text_a", "text_b")]
+            near = pa.array(overlaps(*sides), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), near], names=["a", "b", "similarity"])
+
+    return compare
 
 
-def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Of ``pairs`` (a, b: keys of ``texts``), those whose exact multiset overlap reaches ``similarity``."""
+def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY, multiset: bool = True) -> DataFrame:
+    """Of ``pairs`` (a, b: keys of ``texts``), those whose exact overlap, of multisets or of sets, reaches ``similarity``."""
     left = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_compare, "a bigint, b bigint, similarity double").where(F.col("similarity") >= similarity)
+    return both.mapInArrow(_compare(multiset), "a bigint, b bigint, similarity double").where(F.col("similarity") >= similarity)
 
 
 def _place(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -114,7 +122,7 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
-def _links_in_crowds(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links_in_crowds(placed: DataFrame, texts: DataFrame, similarity: float, multiset: bool) -> DataFrame:
     """Links (a, b) between texts of different components that share a bucket of ``placed``.
 
     Buckets whose largest component is the same form a crowd. Every text outside that
@@ -122,7 +130,7 @@ def _links_in_crowds(placed: DataFrame, texts: DataFrame, similarity: float) ->
     texts that spread over the tasks. Of the links between a text and a component one is kept.
     """
     def compare(outside: pa.Table, inside: pa.Table) -> pa.Table:
-        sides = [shingle_hashes(*word_hashes(t["text"].to_pylist())) for t in (outside, inside)]
+        sides = [_shingles(t["text"].to_pylist(), multiset) for t in (outside, inside)]
         own, other = outside["component"].to_numpy(), inside["component"].to_numpy()
         near = (overlap_table(*sides) >= similarity) & (own[:, None] != other)
         a, b = np.nonzero(near)
@@ -145,47 +153,63 @@ def _links_in_crowds(placed: DataFrame, texts: DataFrame, similarity: float) ->
     return grouped(outside).cogroup(grouped(inside)).applyInArrow(compare, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Group documents whose texts are near copies of each other, directly or in a chain.
-
-    Returns one row for each row of ``docs``: doc_id, group_id (the smallest doc_id of its
-    group), group_size and kept (true for the row that stays). Equal texts always share a
-    group; a null text counts as empty, and documents without any word are near copies only
-    of equal texts. Of repeated rows with the group's smallest doc_id all stay. Null ids are
-    grouped like others, but a group is named by a null only if it has no other id.
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """Members of all buckets that several texts are in, from ``signed`` (key, bands: the buckets of a text).
 
-    Of texts that share a bucket of a band, none that are near each other stay in different
-    groups. First all texts of a bucket are compared with the one that meets most others over
-    all bands, which in a group of edited copies is the text they come from. Only texts that
-    are then still in different groups are compared with each other: pair by pair in buckets
-    of up to ``SMALL_BUCKET`` different texts, and in larger ones block by block, where only
-    the links found leave a task.
+    Returns bucket, key, n (members of the bucket) and popularity (members of all buckets of the key).
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    signed = store(rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>").dropDuplicates(["key"]), "bands")
     members = signed.select("key", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = store(members.join(shared, "bucket"), "buckets")
     popular = members.groupBy("key").agg(F.sum("n").alias("popularity"))
-    members = store(members.join(popular, "key"), "buckets")
-    texts = store(rows.join(popular.select("key"), "key", "left_semi").select("key", "text").dropDuplicates(["key"]), "texts")
+    return store(members.join(popular, "key"), "buckets")
+
 
+def near_groups(members: DataFrame, texts: DataFrame, similarity: float = SIMILARITY, multiset: bool = True) -> DataFrame:
+    """Components (node, component) of the keys whose ``texts`` (key, text) are near each other.
+
+    Of texts that share a bucket of ``members``, as :func:`shared_buckets` gives them, none that
+    are near each other stay in different components. First all texts of a bucket are compared
+    with the one that meets most others over all buckets, which in a group of edited copies is
+    the text they come from. Only texts that are then still apart are compared with each other:
+    pair by pair in buckets of up to ``SMALL_BUCKET`` different texts, and in larger ones block
+    by block, where only the links found leave a task.
+    """
     centre = members.groupBy(F.col("bucket").alias("of")).agg(F.max_by("key", F.struct("popularity", "key")).alias("centre"))
     pairs = members.join(centre, (F.col("bucket") == F.col("of")) & (F.col("key") != F.col("centre")))
     tried = store(pairs.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct(), "pairs")
-    links = store(verified_links(tried, texts, similarity).select("a", "b"), "links")
+    links = store(verified_links(tried, texts, similarity, multiset).select("a", "b"), "links")
     groups = connected_components(links)
 
     placed = _place(members.where(F.col("n") <= SMALL_BUCKET), groups)
     other = placed.select(F.col("bucket").alias("of"), F.col("key").alias("b"), F.col("component").alias("elsewhere"))
     apart = placed.join(other, (F.col("bucket") == F.col("of")) & (F.col("key") < F.col("b")) & (F.col("component") != F.col("elsewhere")))
     rest = apart.select(F.col("key").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti")
-    groups = _merge(groups, verified_links(rest, texts, similarity).select("a", "b"))
+    groups = _merge(groups, verified_links(rest, texts, similarity, multiset).select("a", "b"))
 
     crowded = members.where(F.col("n") > SMALL_BUCKET)
     if not crowded.isEmpty():
-        groups = _merge(groups, _links_in_crowds(_place(crowded, groups), texts, similarity))
+        groups = _merge(groups, _links_in_crowds(_place(crowded, groups), texts, similarity, multiset))
+    return groups
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Group documents whose texts are near copies of each other, directly or in a chain.
+
+    Returns one row for each row of ``docs``: doc_id, group_id (the smallest doc_id of its
+    group), group_size and kept (true for the row that stays). Equal texts always share a
+    group; a null text counts as empty, and documents without any word are near copies only
+    of equal texts. Of repeated rows with the group's smallest doc_id all stay. Null ids are
+    grouped like others, but a group is named by a null only if it has no other id.
 
+    Of texts that share a bucket of a band, none that are near each other stay in different
+    groups (see :func:`near_groups`).
+    """
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    signed = store(rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>").dropDuplicates(["key"]), "bands")
+    members = shared_buckets(signed)
+    texts = store(rows.join(members.select("key"), "key", "left_semi").select("key", "text").dropDuplicates(["key"]), "texts")
+    groups = near_groups(members, texts, similarity)
     ids = rows.select("doc_id", "key").join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "key").alias("component"))
     ids = store(ids, "members")

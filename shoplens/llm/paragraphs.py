@@ -3,8 +3,9 @@
 Runs of words that documents share are found whole, to the word where they really end. To
 these come near copies. They can begin anywhere, so paragraphs are found by content: a text is cut
 where a hash of two neighbouring words is the smallest around. The same passage is cut at
-the same words in every document. Paragraphs that share their smallest or largest shingle
-hash are compared by exact Jaccard similarity, and clusters of them are repeats.
+the same words in every document. Two sets of shingles that are similar enough must share one
+of their few smallest, so paragraphs that do are compared by exact Jaccard similarity, and
+clusters of them are repeats.
 """
 
 from __future__ import annotations
@@ -13,20 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import connected_components
+from shoplens.llm.near_duplicates import near_groups, shared_buckets
 from shoplens.llm.passages import shared_runs
 from shoplens.llm.shared import store
-from shoplens.llm.words import SHINGLE, mix, overlaps, shingle_hashes, word_hashes, words_in_place
+from shoplens.llm.words import SHINGLE, distinct_shingles, mix, shingle_hashes, words_in_place
 
 SIMILARITY = 0.8
 # A cut has the smallest hash among so many words to either side: paragraphs have some 13 words.
 REACH = 6
 # Repeated words that follow each other are a passage from this number on.
 SHORTEST_PASSAGE = 16
-PARAGRAPH = "doc_id bigint, place int, start bigint, stop bigint, words int, hash bigint, low bigint, high bigint"
+PARAGRAPH = "doc_id bigint, place int, start bigint, stop bigint, words int, hash bigint, bands array<bigint>"
 
 PASSAGE = "doc_id bigint, start bigint, stop bigint, words bigint, cluster_id bigint, first_doc_id bigint, kept boolean"
 PASSAGE_COLUMNS = [column.split()[0] for column in PASSAGE.split(", ")]
@@ -47,34 +48,48 @@ def paragraph_ends(words: np.ndarray, offsets: np.ndarray, reach: int = REACH) -
     return np.flatnonzero(cut) + 1
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, first, last, offsets = words_in_place(batch.column("text").to_pylist())
-        ends = paragraph_ends(words, offsets)
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
-        text = np.searchsorted(offsets, starts, "right") - 1
-        shingles, held = shingle_hashes(words, np.concatenate([starts, ends[-1:]]) if len(ends) else np.zeros(1, np.int64))
-        signed = [f.reduceat(shingles, held[:-1]).view(np.int64) if len(ends) else np.empty(0, np.int64)
-                  for f in (np.add, np.minimum, np.maximum)]
-        long = ends - starts >= SHINGLE
-        columns = [(starts - offsets[text]).astype(np.int32), first[starts], last[ends - 1], (ends - starts).astype(np.int32), *signed]
-        ids = batch.column("doc_id").take(pa.array(text[long]))
-        yield pa.RecordBatch.from_arrays([ids, *(pa.array(c[long]) for c in columns)],
-                                         names=["doc_id", "place", "start", "stop", "words", "hash", "low", "high"])
-
-
-def find_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of at least five words: where they are (first word, and bytes of the UTF-8 text) and their hashes."""
-    return docs.select("doc_id", "text").mapInArrow(_find, PARAGRAPH)
+def smallest_shingles(shingles: np.ndarray, offsets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """So many of the smallest shingles of each set that any two sets of that Jaccard ``similarity`` share one."""
+    shingles, offsets = distinct_shingles(shingles, offsets)
+    sizes = np.diff(offsets)
+    # Similar sets have at least this share of either in common; the rest can be smaller than all of it.
+    taken = np.minimum(sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, sizes)
+    rank = np.arange(len(shingles)) - np.repeat(offsets[:-1], sizes)
+    return shingles[rank < np.repeat(taken, sizes)], np.concatenate([[0], np.cumsum(taken)])
 
 
-def _similar(a: str, b: str) -> DataFrame:
-    @F.arrow_udf("double")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = [shingle_hashes(*word_hashes(c.to_pylist())) for c in (left, right)]
-        return pa.array(overlaps(*sides, multiset=False), pa.float64())
-
-    return compare(a, b)
+def _find(similarity: float):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, first, last, offsets = words_in_place(batch.column("text").to_pylist())
+            ends = paragraph_ends(words, offsets)
+            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
+            text = np.searchsorted(offsets, starts, "right") - 1
+            shingles, held = shingle_hashes(words, np.concatenate([starts, ends[-1:]]) if len(ends) else np.zeros(1, np.int64))
+            total = np.add.reduceat(shingles, held[:-1]).view(np.int64) if len(ends) else np.empty(0, np.int64)
+            smallest, cuts = smallest_shingles(shingles, held, similarity)
+            bands = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(smallest.view(np.int64)))
+            long = ends - starts >= SHINGLE
+            columns = [(starts - offsets[text]).astype(np.int32), first[starts], last[ends - 1], (ends - starts).astype(np.int32), total]
+            ids = batch.column("doc_id").take(pa.array(text[long]))
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(c[long]) for c in columns), bands.filter(pa.array(long))],
+                                             names=["doc_id", "place", "start", "stop", "words", "hash", "bands"])
+    return find
+
+
+def find_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Paragraphs of at least five words: where they are (first word, and bytes of the UTF-8 text), their hashes and smallest shingles."""
+    return docs.select("doc_id", "text").mapInArrow(_find(similarity), PARAGRAPH)
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, pieces = [], []
+        for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
+            data = text.encode("utf-8", "replace")
+            keys += [p["key"] for p in places]
+            pieces += [data[p["start"]:p["stop"]].decode("utf-8", "replace") for p in places]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(pieces, pa.string())], names=["key", "text"])
 
 
 def _passages(shortest: int):
@@ -121,27 +136,22 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest:
     text or id give no rows.
     """
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    paragraphs = find_paragraphs(docs)
-    in_buckets = paragraphs.withColumn("bucket", F.explode(F.array("low", "high")))
-    shared = in_buckets.groupBy(F.col("bucket").alias("of")).agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("hash").alias("centre")).where("a < b").select("of", "centre")
-    members = store(in_buckets.join(shared, F.col("bucket") == F.col("of")).select(
-        "doc_id", "place", "start", "stop", "words", "hash", "centre"), "members")
-
-    pairs = store(members.where("hash <> centre").select("hash", "centre").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("hash", "centre")).alias("hash")).distinct()
-    places = members.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min(F.struct("doc_id", "start", "stop")).alias("at")).select("hash", "at.*")
-    piece = F.decode(F.expr("substring(encode(text, 'UTF-8'), cast(start + 1 as int), cast(stop - start as int))"), "UTF-8")
-    texts = store(docs.select("doc_id", "text").join(places, "doc_id").select("hash", piece.alias("piece")).dropDuplicates(["hash"]), "texts")
-    compared = pairs.join(texts.withColumnRenamed("piece", "left"), "hash").join(
-        texts.select(F.col("hash").alias("centre"), F.col("piece").alias("right")), "centre")
-    links = compared.where(_similar("left", "right") >= similarity).select(F.col("hash").alias("a"), F.col("centre").alias("b"))
-    groups = connected_components(links)
-
-    placed = members.drop("centre").dropDuplicates(["doc_id", "place"]).join(groups, F.col("hash") == F.col("node"), "left").withColumn(
-        "cluster", F.coalesce("component", "hash"))
-    clusters = placed.groupBy(F.col("cluster").alias("of")).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
-    near = placed.join(clusters, F.col("cluster") == F.col("of")).select(
+    paragraphs = store(find_paragraphs(docs, similarity), "paragraphs")
+    hashes = store(paragraphs.groupBy(F.col("hash").alias("key")).agg(
+        F.min(F.struct("doc_id", "start", "stop", "bands")).alias("at"), F.max("doc_id").alias("last")).select("key", "at.*", "last"), "hashes")
+
+    members = shared_buckets(hashes)
+    places = hashes.join(members, "key", "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("key", "start", "stop")).alias("places"))
+    held = docs.join(places, F.col("doc_id") == F.col("_id")).select("text", "places")
+    texts = store(held.mapInArrow(_cut_out, "key bigint, text string").dropDuplicates(["key"]), "texts")
+    groups = near_groups(members, texts, similarity, multiset=False)
+
+    placed = hashes.join(groups, F.col("key") == F.col("node"), "left").select(
+        "key", "doc_id", "last", F.coalesce("component", "key").alias("cluster"))
+    clusters = placed.groupBy(F.col("cluster").alias("of")).agg(F.min("doc_id").alias("first_doc_id"), F.max("last").alias("last")).where("first_doc_id < last")
+    repeated = placed.join(clusters, F.col("cluster") == F.col("of")).select("key", "cluster", "first_doc_id")
+    near = paragraphs.join(repeated, F.col("hash") == F.col("key")).select(
         "doc_id", "place", (F.col("place") + F.col("words")).alias("until"), "cluster", "first_doc_id")
 
     parts = near.union(shared_runs(docs, shortest)).groupBy(F.col("doc_id").alias("_id")).agg(

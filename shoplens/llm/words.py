@@ -115,6 +115,15 @@ def overlaps(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return shared / np.maximum(union, 1)
 
 
+def distinct_shingles(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of every text in ascending order and without repeats, as sets."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    order = np.lexsort((shingles, owner))
+    ordered, text = shingles[order], owner[order]
+    new = np.concatenate([[True], (ordered[1:] != ordered[:-1]) | (text[1:] != text[:-1])])[:len(order)]
+    return ordered[new], np.concatenate([[0], np.cumsum(np.bincount(text[new], minlength=len(offsets) - 1))])
+
+
 def _tell_repeats_apart(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Shingles with their number among equal ones of the same text mixed in, so that multisets become sets."""
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

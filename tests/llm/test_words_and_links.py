@@ -149,5 +149,29 @@ def test_run_with_kept_and_repeated_parts_counts_as_a_whole(spark):
         assert set(whole.split()) <= set(" ".join(text[r.start:r.stop].decode() for r in of[i]).split())
 
 
+def test_similar_sets_share_one_of_their_smallest_shingles():
+    rng, met = random.Random(4), 0
+    for _ in range(3000):
+        a = rng.sample(range(1 << 40), rng.randint(1, 30))
+        b = a[rng.randint(0, len(a) // 5):] + rng.sample(range(1 << 40), rng.randint(0, len(a) // 5))
+        if len({*a} & {*b}) / len({*a} | {*b}) >= 0.8:
+            found, cuts = paragraphs.smallest_shingles(np.array(a + b, np.uint64), np.array([0, len(a), len(a) + len(b)]), 0.8)
+            assert {*found[:cuts[1]]} & {*found[cuts[1]:]}
+            met += 1
+    assert met > 500
+
+
+def test_common_phrase_hides_no_near_copy(spark):
+    # Pairs of near copies; all texts begin with the same phrase, which often has their smallest shingles.
+    phrase = invented_text(5000, 30)
+    texts = [f"{phrase} {invented_text(5001 + i // 2, 45)}" for i in range(80)]
+    texts = [edited(t, 50) if i % 2 else t for i, t in enumerate(texts)]
+    found, cuts = paragraphs.smallest_shingles(*words.shingle_hashes(*words.word_hashes(texts)), 0.8)
+    bands = [found[a:b].view(np.int64).tolist() for a, b in itertools.pairwise(cuts)]
+    members = near_duplicates.shared_buckets(spark.createDataFrame(list(enumerate(bands)), "key bigint, bands array<bigint>"))
+    groups = near_duplicates.near_groups(members, spark.createDataFrame(list(enumerate(texts)), "key bigint, text string"), 0.8, multiset=False)
+    assert {r.node: r.component for r in groups.collect()} == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_no_documents_have_no_passages(spark):
     assert paragraphs.repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
