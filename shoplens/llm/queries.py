@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     chat,
     exact_duplicates,
+    lexical_search,
     mixing,
     near_duplicates,
     neighbours,
     packing,
     paragraphs,
+    phrases,
     quality,
+    token_counts,
     token_files,
     url_rules,
 )
@@ -88,3 +91,18 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     placed = docs.join(token_files.shard_starts(spark, path), ["part", "shard"])
     return placed.select("doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.find_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether that is more than 4096."""
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
