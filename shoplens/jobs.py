@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 from shoplens.functions import event_month
-from shoplens.operators import counters, dimensions, incremental, marts, quality, reports, sessions
-from shoplens.plans import loading, rebuild
+from shoplens.operators import counters, customers, dimensions, incremental, journeys, marts, quality, reports, sessions
+from shoplens.plans import loading, monthly, rebuild
 from shoplens.session import apply_engine_conf, ensure_checkpoint_dir
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import read_table
@@ -187,6 +187,13 @@ def insert_new_products(spark, tables_dir):
                                            *_dims(spark, tables_dir))
 
 
+def apply_month(spark, tables_dir, store_root=None, month=DELTA_MONTH):
+    """Merge one month of events into all stored tables at once; what changed in each."""
+    store = open_store(spark, "apply_month", store_root)
+    state = {name: _t(spark, tables_dir, name) for name in monthly.STATE_TABLES}
+    return monthly.apply_month(state, _month_events(spark, tables_dir, month), month, store)
+
+
 # -- loading -----------------------------------------------------------------------
 
 def load_events(spark, tables_dir, store_root=None):
@@ -207,6 +214,13 @@ def resume_load_events(spark, tables_dir, store_root=None):
     return loading.resume_load_events(_t(spark, tables_dir, "event_lines"), _t(spark, tables_dir, "load_log"), store)
 
 
+def catch_up_trends(spark, tables_dir, store_root=None):
+    """Load the raw files that arrived since the last run and refresh the daily brand trends they touch."""
+    store = open_store(spark, "catch_up_trends", store_root)
+    return loading.catch_up_trends(_t(spark, tables_dir, "event_lines"), _t(spark, tables_dir, "load_log"),
+                                   _t(spark, tables_dir, "brand_state"), store)
+
+
 def validate_events(spark, tables_dir, store_root=None):
     """Rejected raw lines with the first rule each breaks, stored as the quarantine table."""
     store = open_store(spark, "validate_events", store_root)
@@ -460,6 +474,11 @@ def session_spans(spark, tables_dir):
     return sessions.build_sessions(_events(spark, tables_dir), duration="span")
 
 
+def sessions_by_inactivity(spark, tables_dir, minutes=30):
+    """Visits separated by pauses in each user's activity."""
+    return sessions.sessions_by_inactivity(_events(spark, tables_dir), minutes)
+
+
 def session_key_collisions(spark, tables_dir):
     """Session ids shared by different (session, user) pairs."""
     return sessions.session_key_collisions(_events(spark, tables_dir))
@@ -509,3 +528,25 @@ def purchase_propensity(spark, tables_dir):
     """Purchase propensity score of every session from its opening events."""
     from shoplens.operators import propensity
     return propensity.purchase_propensity(_events(spark, tables_dir))
+
+
+# -- customers and their journeys ----------------------------------------------------
+
+def viewed_together(spark, tables_dir):
+    """For every product, the ten products most often viewed in the same sessions."""
+    return journeys.viewed_together(_events(spark, tables_dir))
+
+
+def open_carts(spark, tables_dir):
+    """What every user has left in the cart, neither bought nor removed since."""
+    return journeys.open_carts(_events(spark, tables_dir))
+
+
+def ordered_funnel(spark, tables_dir, days=journeys.FUNNEL_DAYS):
+    """Per product, how many users view it, then cart it, then buy it within some days, and how fast."""
+    return journeys.ordered_funnel(_events(spark, tables_dir), days)
+
+
+def user_retention(spark, tables_dir):
+    """How many users of each monthly cohort return and buy in each later month."""
+    return customers.user_retention(_t(spark, tables_dir, "user_state"), _events(spark, tables_dir))

@@ -121,18 +121,19 @@ def brand_daily_activity(events: DataFrame, with_users: bool = True) -> DataFram
         event_date("event_time").alias("date"), "brand").agg(*aggs)
 
 
-def brand_trends(events: DataFrame, brands: DataFrame) -> DataFrame:
-    """The brand trends mart: daily brand activity with the stored brand id, if any.
-
-    Aggregated first, then joined to the (size-checked, broadcast) brand table.
-    """
-    daily = brand_daily_activity(events)
-    ids = (brands.select(F.col("brand_name").alias("brand"), "brand_id"))
+def with_brand_ids(daily: DataFrame, brands: DataFrame) -> DataFrame:
+    """Daily brand activity with the stored brand id, if any."""
+    ids = brands.select(F.col("brand_name").alias("brand"), "brand_id")
     return daily.join(ids, "brand", "left").select(
         "date", "brand", F.col("brand_id").cast("int").alias("brand_id"),
         "views", "carts", "purchases", "unique_users", "revenue")
 
 
+def brand_trends(events: DataFrame, brands: DataFrame) -> DataFrame:
+    """The brand trends mart: activity per day and brand, aggregated before brand ids are joined on."""
+    return with_brand_ids(brand_daily_activity(events), brands)
+
+
 def approx_daily_brand_users(events: DataFrame, lg_size: int = 14) -> DataFrame:
     """Per (date, brand): exact row count and an estimate of users.
 

@@ -96,6 +96,21 @@ def merge_sessions(existing: DataFrame, delta: DataFrame, duration: str = "max_p
         F.col("total_revenue").cast(MONEY_SUM).alias("total_revenue"), "session_end")
 
 
+def sessions_by_inactivity(events: DataFrame, minutes: int = 30) -> DataFrame:
+    """Visits: runs of a user's events without a pause longer than ``minutes``; session UUIDs are ignored.
+
+    Every event belongs to one visit, also those without a session. A pause of exactly
+    ``minutes`` doesn't end a visit. Events of equal user and time are summed up first.
+    """
+    is_purchase = F.col("event_type") == "purchase"
+    moments = events.groupBy("user_id", "event_time").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(is_purchase).alias("buys"), F.sum(F.when(is_purchase, F.col("price"))).alias("spent"))
+    visits = moments.groupBy("user_id", F.session_window("event_time", f"{minutes} minutes")).agg(
+        F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"), F.sum("n").alias("event_count"),
+        F.bool_or("buys").alias("has_purchase"), F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"))
+    return visits.drop("session_window")
+
+
 def session_key_collisions(events: DataFrame) -> DataFrame:
     """Session ids reached by two or more distinct (session UUID, user) pairs."""
     pairs = events.where(F.col("user_session").isNotNull()).select("user_session", "user_id").distinct()
@@ -249,6 +264,16 @@ SELECT session_id, count(*) AS pair_count FROM (
 
 SESSION_KEY_COLLISIONS_SQL = _collisions_sql()
 
+SESSIONS_BY_INACTIVITY_SQL = """
+WITH g AS (SELECT *, CASE WHEN event_time <= lag(event_time) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+           FROM shop_events WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT user_id, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS event_count,
+       bool_or(event_type = 'purchase') AS has_purchase,
+       CAST(coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(20,2)) AS total_revenue
+FROM v GROUP BY user_id, visit
+"""
+
 
 def _segments_sql() -> str:
     from shoplens.functions.columns import sql_mean_cents, sql_rate

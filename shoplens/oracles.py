@@ -7,8 +7,8 @@ state (raw-line parsing, timings, stream progress, model scores) have no entry;
 they are checked by round trips and brute-force comparisons in the tests.
 """
 
-from shoplens.operators import counters, dimensions, incremental, marts, quality, reports, sessions
-from shoplens.plans import rebuild
+from shoplens.operators import counters, customers, dimensions, incremental, journeys, marts, quality, reports, sessions
+from shoplens.plans import monthly, rebuild
 
 ORACLE_SQL: dict[str, str] = {
     "build_brands": dimensions.BUILD_BRANDS_SQL,
@@ -61,4 +61,10 @@ ORACLE_SQL: dict[str, str] = {
     "partition_counts": quality.PARTITION_COUNTS_SQL,
     "scan_event_months": quality.SCAN_EVENT_MONTHS_SQL,
     "check_keys": quality.CHECK_KEYS_SQL,
+    "apply_month": monthly.APPLY_MONTH_SQL,
+    "viewed_together": journeys.VIEWED_TOGETHER_SQL,
+    "open_carts": journeys.OPEN_CARTS_SQL,
+    "ordered_funnel": journeys.ORDERED_FUNNEL_SQL,
+    "user_retention": customers.USER_RETENTION_SQL,
+    "sessions_by_inactivity": sessions.SESSIONS_BY_INACTIVITY_SQL,
 }

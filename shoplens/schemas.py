@@ -38,6 +38,27 @@ FACT_EVENTS = T.StructType([
     T.StructField("event_month", T.StringType()),
 ])
 
+# Data lines of raw files as loaded: fact columns, where they came from, and why a line was rejected.
+LOADED_LINES = T.StructType([
+    *[T.StructField(f.name, f.dataType) for f in FACT_EVENTS.fields],
+    T.StructField("file_name", T.StringType()),
+    T.StructField("file_time", T.TimestampNTZType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("is_header", T.BooleanType()),
+    T.StructField("reject_reason", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
+BRAND_DAYS = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("carts", T.LongType()),
+    T.StructField("purchases", T.LongType()),
+    T.StructField("unique_users", T.LongType()),
+    T.StructField("revenue", MONEY_SUM),
+])
+
 EVENT_LINES = T.StructType([
     T.StructField("file_name", T.StringType(), False),
     T.StructField("file_time", T.TimestampNTZType(), False),

@@ -4,17 +4,21 @@ Spark cannot overwrite a path it is reading, and plain Parquet has no transactio
 Each write therefore goes to a fresh version folder; only after the write job has
 committed is one row appended to the ledger naming that folder as current. Readers
 resolve a table through the ledger, so they see the previous version until the new
-one is complete, and a failed write leaves nothing visible. The ledger is
-partitioned by table name, so a lookup reads only that table's commits. The ledger also records
-marks (applied months, processed batches) that make incremental jobs idempotent.
+one is complete, and a failed write leaves nothing visible. A change of several tables
+is one ledger row as well (:meth:`TableStore.change`), so readers see all of it or
+nothing. The ledger is partitioned by table name, so a lookup reads only that table's
+commits and the common ones.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,13 +29,24 @@ _LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("tag", T.StringType()),
+    T.StructField("paths", T.MapType(T.StringType(), T.StringType())),
 ])
 
-_MARK_SCHEMA = T.StructType([
-    T.StructField("scope", T.StringType(), False),
-    T.StructField("mark", T.StringType(), False),
-    T.StructField("marked_at", T.TimestampNTZType(), False),
-])
+# Ledger name of changes that publish several tables.
+_TOGETHER = "_together"
+
+
+class Changes:
+    """Tables written for one common commit; nobody else sees them before it."""
+
+    def __init__(self, store: TableStore):
+        self._store = store
+        self.paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str, partition_by=None, sort_within=None) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return the stored rows."""
+        self.paths[name], stored = self._store.write_folder(df, name, partition_by, sort_within)
+        return stored
 
 
 class TableStore:
@@ -41,24 +56,24 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._ledger = f"{self.root}/_ledger"
-        self._marks = f"{self.root}/_marks"
-
-    # -- tables -----------------------------------------------------------------
-    def _ledger_df(self, name: str | None = None) -> DataFrame | None:
-        path = self._ledger if name is None else f"{self._ledger}/table_name={name}"
-        try:
-            df = self.spark.read.schema(_LEDGER_SCHEMA).option("basePath", self._ledger).parquet(path)
-            return df
-        except Exception as exc:  # the ledger folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+
+    def _commits(self, name: str) -> DataFrame | None:
+        """Version, path and tag of all commits of a table, or None."""
+        found = None
+        for part, path in ((name, F.col("path")), (_TOGETHER, F.col("paths")[name])):
+            try:
+                ledger = self.spark.read.schema(_LEDGER_SCHEMA).option("basePath", self._ledger).parquet(f"{self._ledger}/table_name={part}")
+            except AnalysisException as exc:  # the folder does not exist before the first commit
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            rows = ledger.select("version", path.alias("path"), "tag").where("path IS NOT NULL")
+            found = rows if found is None else found.unionByName(rows)
+        return found
 
     def _latest(self, name: str):
-        ledger = self._ledger_df(name)
-        if ledger is None:
-            return None
-        row = ledger.orderBy(F.col("version").desc()).select("path", "tag").limit(1).collect()
+        commits = self._commits(name)
+        row = commits.orderBy(F.col("version").desc()).select("path", "tag").limit(1).collect() if commits else None
         return row[0] if row else None
 
     def current_path(self, name: str) -> str | None:
@@ -73,8 +88,8 @@ class TableStore:
 
     def tags(self, name: str) -> set[str]:
         """Tags of all committed versions of ``name`` (for example the months applied to it)."""
-        ledger = self._ledger_df(name)
-        return set() if ledger is None else {r.tag for r in ledger.where("tag IS NOT NULL").select("tag").collect()}
+        commits = self._commits(name)
+        return set() if commits is None else {r.tag for r in commits.where("tag IS NOT NULL").select("tag").collect()}
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -92,40 +107,30 @@ class TableStore:
         ``tag`` is committed in the same ledger row as the version, so a reader
         sees both or neither (streams record their last applied batch this way).
         """
-        version = time.time_ns()
-        path = f"{self.root}/{name}/v={version}-{uuid.uuid4().hex[:8]}"
+        path, stored = self.write_folder(df, name, partition_by, sort_within)
+        self._commit(name, path, tag)
+        return stored
+
+    def write_folder(self, df: DataFrame, name: str, partition_by=None, sort_within=None) -> tuple[str, DataFrame]:
+        """Write ``df`` to a new folder of ``name`` without publishing it: the path and the stored rows."""
+        path = f"{self.root}/{name}/v={new_version()}"
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._append(_LEDGER_SCHEMA, self._ledger, [(name, version, path, _now(), tag)],
-                     partition_by="table_name")
-        return self.spark.read.schema(out.schema).parquet(path)
-
-    def tables(self) -> DataFrame:
-        """One row per table: its latest version and folder."""
-        ledger = self._ledger_df()
-        if ledger is None:
-            return self.spark.createDataFrame([], _LEDGER_SCHEMA)
-        latest = ledger.groupBy("table_name").agg(
-            F.max_by(F.struct("version", "path", "committed_at"), "version").alias("v"))
-        return latest.select("table_name", "v.version", "v.path", "v.committed_at")
-
-    # -- marks ------------------------------------------------------------------
-    def marks(self, scope: str) -> set[str]:
-        """Marks recorded under ``scope`` (for example the months already applied)."""
-        try:
-            df = self.spark.read.schema(_MARK_SCHEMA).parquet(self._marks)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
-            raise
-        return {r[0] for r in df.where(F.col("scope") == scope).select("mark").distinct().collect()}
-
-    def mark(self, scope: str, *marks: str) -> None:
-        if marks:
-            self._append(_MARK_SCHEMA, self._marks, [(scope, m, _now()) for m in marks])
+        return path, self.spark.read.schema(out.schema).parquet(path)
+
+    @contextlib.contextmanager
+    def change(self, tag: str | None = None) -> Iterator[Changes]:
+        """Write several tables and publish them in one commit when the block ends without an error."""
+        changes = Changes(self)
+        yield changes
+        self._commit(_TOGETHER, "", tag, changes.paths)
+
+    def _commit(self, name: str, path: str, tag: str | None, paths: dict[str, str] | None = None) -> None:
+        # One row is one file, which appears whole or not at all.
+        self._append(_LEDGER_SCHEMA, self._ledger, [(name, time.time_ns(), path, _now(), tag, paths)], partition_by="table_name")
 
     def _append(self, schema, path, rows, partition_by=None) -> None:
         writer = self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append")
@@ -134,5 +139,10 @@ class TableStore:
         writer.parquet(path)
 
 
+def new_version() -> str:
+    """A name for a new folder; later ones sort behind earlier ones."""
+    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
