@@ -93,19 +93,26 @@ def is_held_out(doc_id: str = "doc_id"):
 def learn_quality(docs: DataFrame, labels: DataFrame) -> CompressionClassifier | None:
     """Fit a classifier to a bounded sample of labelled documents that are not held out.
 
-    Ids label documents; rows without text, label or id are not learnt from. None if one
-    of the classes has no example.
+    Ids label documents; rows without text, label or id are not learnt from, and repeated rows
+    count once. None if one of the classes has no example. The driver receives at most
+    ``EXAMPLES_PER_CLASS`` texts of each class, however many are labelled.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~is_held_out()).select(
         F.col("doc_id").alias("labelled"), "quality").dropDuplicates(["labelled"])
-    rows = docs.where(F.length("text").between(1, LONGEST_EXAMPLE)).select("doc_id", "text")
-    rows = rows.join(known, F.col("doc_id") == F.col("labelled"))
-    sample = [[r.text for r in rows.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "text")
-               .limit(EXAMPLES_PER_CLASS).select("text").collect()] for q in (1, 0)]
-    if not all(sample):
+    texts = docs.where(F.length("text").between(1, LONGEST_EXAMPLE)).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    usable = texts.select("doc_id", "key").join(known, F.col("doc_id") == F.col("labelled")).select("key", "quality").distinct()
+    found = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
+    if len(found) < 2:
         return None
+    # Rows are drawn by a hash, so that hardly more of them than are used leave the workers.
+    draw = F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1 << 40)) / (1 << 40)
+    share = F.when(F.col("quality") == 1, F.lit(1.2 * EXAMPLES_PER_CLASS / found[1])).otherwise(F.lit(1.2 * EXAMPLES_PER_CLASS / found[0]))
+    drawn = usable.withColumn("draw", draw).where(F.col("draw") < share).collect()
+    chosen = [r for q in (1, 0) for r in sorted((r for r in drawn if r.quality == q), key=lambda r: (r.draw, r.key))[:EXAMPLES_PER_CLASS]]
+    chosen = docs.sparkSession.createDataFrame([(r.key, r.quality) for r in chosen], "chosen bigint, quality int")
+    sample = texts.join(F.broadcast(chosen), F.col("key") == F.col("chosen")).dropDuplicates(["key"]).orderBy("key").select("text", "quality").collect()
     good, bad = known.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
-    return CompressionClassifier.fit(*sample, odds=good / bad)
+    return CompressionClassifier.fit(*([r.text for r in sample if r.quality == q] for q in (1, 0)), odds=good / bad)
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier | None) -> DataFrame:
