@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.shared import running_start, store
+from shoplens.llm.shared import number_rows, running_start, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -61,15 +61,15 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, epochs:
 def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, epochs: float = EPOCHS) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``, each as often as it is taken.
 
-    ``doc_id`` must identify documents. The one document of a source at which its budget
-    ends is cut after the last word that fits, its words joined by single blanks; its
-    n_chars, if there, follows. Documents without words belong to no budget and are left out.
+    The one document of a source at which its budget ends is cut after the last word that
+    fits, its words joined by single blanks; its n_chars, if there, follows. Documents without
+    words belong to no budget and are left out. Rows with null or equal ids are told apart.
     """
-    plan = mix_sources(docs, weights, share, epochs).where("taken > 0").select(F.col("doc_id").alias("_id"), "copies", "extra")
+    rows = number_rows(docs)
+    plan = mix_sources(rows.select(F.col("row").alias("doc_id"), "doc.source", "doc.text"), weights, share, epochs).where("taken > 0")
     times = F.sequence(F.lit(1), (F.col("copies") + (F.col("extra") > 0).cast("int")).cast("int"))
-    rows = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(times))
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("extra").cast("int"))
-    rows = rows.withColumn("text", F.when(F.col("_copy") > F.col("copies"), F.concat_ws(" ", words)).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_copy") > F.col("copies"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+    taken = rows.join(plan.select(F.col("doc_id").alias("row"), "copies", "extra"), "row").withColumn("copy", F.explode(times))
+    words = F.slice(F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("extra").cast("int"))
+    is_cut, text = F.col("copy") > F.col("copies"), F.concat_ws(" ", words)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return taken.select(*[(F.when(is_cut, changed[c]).otherwise(F.col("doc")[c]) if c in changed else F.col("doc")[c]).alias(c) for c in docs.columns])

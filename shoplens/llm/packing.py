@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shoplens.llm.shared import running_start, store
 from shoplens.llm.token_ids import word_memory
@@ -20,13 +21,16 @@ from shoplens.llm.token_ids import word_memory
 SEQUENCE = 2048
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = SEQUENCE) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = SEQUENCE, id_bytes: int = 4) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) with the tokenizer file and cut them into full sequences and a rest.
 
     Every document ends with ``end_id``; a null text is empty, so it is that id alone.
     Returns doc_id, start (ids of the document before the piece), length, doc_tokens and ids
-    (little-endian unsigned 32-bit numbers).
+    (little-endian unsigned numbers of ``id_bytes`` bytes; 2 are enough for up to 65,536 different ids).
     """
+    if Tokenizer.from_file(tokenizer).get_vocab_size() > 1 << 8 * id_bytes:
+        raise ValueError(f"ids of {tokenizer} need more than {id_bytes} bytes")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, end = word_memory(tokenizer), np.uint32(end_id).tobytes()
         for batch in batches:
@@ -38,10 +42,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int
                 rows += [row] * len(sizes)
                 lengths += sizes
                 starts += [0, *np.cumsum(sizes[:-1]).tolist()]
-            pieces = [ids[r][4 * s:4 * (s + n)] for r, s, n in zip(rows, starts, lengths, strict=True)]
+            if id_bytes != 4:
+                ids = [np.frombuffer(x, "<u4").astype(f"<u{id_bytes}").tobytes() for x in ids]
+            pieces = [ids[r][id_bytes * s:id_bytes * (s + n)] for r, s, n in zip(rows, starts, lengths, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
-                 pa.array([len(ids[r]) // 4 for r in rows], pa.int64()), pa.array(pieces, pa.binary())],
+                 pa.array([len(ids[r]) // id_bytes for r in rows], pa.int64()), pa.array(pieces, pa.binary())],
                 names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -76,7 +82,8 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     gaps. Only the histogram, at most one number for each length, reaches the driver, and the
     patterns, whose number depends on the lengths and not on the rows, go to the workers.
     """
-    pieces = store(pieces, "pieces")
+    columns = pieces.columns
+    pieces = store(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     spark = pieces.sparkSession
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots, given, first = [], dict.fromkeys(counts, 0), 0
@@ -88,7 +95,10 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
             offset += length
         first += number
     slots = spark.createDataFrame(slots, "of bigint, from_rank bigint, to_rank bigint, first bigint, offset bigint")
-    ranked = running_start(pieces.withColumn("_one", F.lit(1)), "length", "_one", ["doc_id", "start"], "_rank")
+    # Only these few numbers are sorted; the ids move once, to meet their places.
+    narrow = pieces.select("_piece", "doc_id", "start", "length", F.lit(1).alias("_one"))
+    ranked = running_start(narrow, "length", "_one", ["doc_id", "start", "_piece"], "_rank")
     fits = (F.col("length") == F.col("of")) & (F.col("_rank") >= F.col("from_rank")) & (F.col("_rank") < F.col("to_rank"))
-    return ranked.join(F.broadcast(slots), fits).select(
-        *pieces.columns, (F.col("first") + F.col("_rank") - F.col("from_rank")).alias("sequence_id"), "offset")
+    places = ranked.join(F.broadcast(slots), fits).select(
+        "_piece", (F.col("first") + F.col("_rank") - F.col("from_rank")).alias("sequence_id"), "offset")
+    return pieces.join(places, "_piece").select(*columns, "sequence_id", "offset")

@@ -37,6 +37,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The stored rows of ``docs`` as a struct ``doc``, each with a ``row`` number of its own.
+
+    Rows with null or equal ids can then be told apart, and no column of theirs clashes with another.
+    """
+    return store(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+
+
 def running_start(df: DataFrame, group: str, value: str, order: list[str], name: str,
                   ranges_bits: int = 12) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group that come before.

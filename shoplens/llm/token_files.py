@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 from shoplens.llm.token_ids import word_memory
 
 SHARD_IDS = 1 << 20
-ROUNDS, LEAST_USES = 6, 16
+LEAST_USES = 16
 SLOT_BITS = 20
 SHARD = "part int, shard int, doc_ids array<bigint>, sizes array<bigint>, first_rule bigint, rules binary, lengths binary, symbols binary"
 
 
-def build_grammar(ids: np.ndarray, rounds: int = ROUNDS, least_uses: int = LEAST_USES) -> tuple[int, np.ndarray, np.ndarray]:
-    """Replace frequent pairs of ``ids``: the first new symbol, the pair behind each, and what remains."""
+def build_grammar(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[int, np.ndarray, np.ndarray]:
+    """Replace pairs of ``ids`` until none occurs ``least_uses`` times: the first new symbol, the pair behind each, and what remains."""
     symbols = ids.astype(np.uint64)
     first = int(symbols.max(initial=0)) + 1
     rules = [np.empty((0, 2), np.uint32)]
-    for _ in range(rounds):
+    while True:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         # Only pairs in crowded slots of a small hash table can be frequent; the others are not sorted.
         slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)

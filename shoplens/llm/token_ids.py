@@ -27,8 +27,9 @@ class WordMemory:
 
     def __init__(self, path: str, words_kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_file(path)
-        # The names of special tokens within a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        # Texts that name special tokens are encoded whole, as these may reach over several pieces.
+        names = map(re.escape, (t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        self.uncommon = re.compile("|".join([_UNCOMMON.pattern, *names]), re.IGNORECASE)
         self.words_kept, self.known = words_kept, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -36,7 +37,7 @@ class WordMemory:
 
     def encode(self, texts) -> list[bytes]:
         """The ids of every text; none for null and empty texts."""
-        pieces = [[t] if _UNCOMMON.search(t) else _PIECE.findall(t) for t in (t or "" for t in texts)]
+        pieces = [[t] if self.uncommon.search(t) else _PIECE.findall(t) for t in (t or "" for t in texts)]
         if len(self.known) > self.words_kept:
             self.known.clear()
         new = list(set().union(*pieces) - self.known.keys())

@@ -15,7 +15,7 @@ from shoplens.llm import exact_duplicates, neighbours, packing, token_files
 from shoplens.llm.shared import fresh_path
 from shoplens.llm.token_ids import WordMemory
 
-ODD_TEXTS = ["Don't stop, x'sy!", "  two  blanks\n\n \nhere ", "tab\there\x1c!", "", None, "ā́b ÉCOLE·x l'été 12ab34", "<|endoftext|> is text", "a" * 5000, "word, " * 3000]
+ODD_TEXTS = ["Don't stop, x'sy!", "  two  blanks\n\n \nhere ", "tab\there\x1c!", "", None, "ā́b ÉCOLE·x l'été 12ab34", "<|endoftext|> is text", "a<|startoftext|>b <|ENDOFTEXT|> c<|endoftext|>", "a" * 5000, "word, " * 3000]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -25,7 +25,6 @@ def tokenizer(request):
 
 def whole(path, texts):
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     return [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
