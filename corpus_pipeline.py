@@ -15,37 +15,56 @@ from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack, token_pieces
 from shoplens.llm.quality import learn_quality, score_quality
 from shoplens.llm.queries import tokenizer_file
-from shoplens.llm.shared import store
+from shoplens.llm.shared import number_rows, store
 from shoplens.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Null and empty texts are judged like others, repeated rows alike. Without labels of both
+    kinds all documents stay.
+    """
     model = learn_quality(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return score_quality(whole, model).where("predicted = 1").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    rows = store(docs.withColumn("row_id", F.monotonically_increasing_id()), "documents")
-    kept = exact_duplicates(rows).where("kept").select("row_id")
-    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
+    """Keep one document of each text: the one with the largest id, of several such rows one.
+
+    Null and empty texts are the same text. Null ids are smaller than all others.
+    """
+    rows = number_rows(docs)
+    found = exact_duplicates(rows.select("doc.doc_id", "doc.text", F.col("row").alias("row_id")))
+    return rows.join(found.where("kept").select(F.col("row_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    """Keep one document of each group of near copies, the first as stored.
+
+    Ids play no part, so rows with null or equal ids are treated like others. Texts without
+    any word are near copies of equal texts only; a null text is empty.
+    """
+    rows = number_rows(docs)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return rows.join(found.where("not kept").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each source's share of words; documents taken twice appear twice."""
+    """Take each source's share of words; documents taken twice appear twice.
+
+    A null source is a source of its own. Documents without words are left out.
+    """
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences, with their ids."""
-    return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    """Tokenize the documents and place their pieces in training sequences, with their ids in two bytes each.
+
+    A null or empty text is an end sign alone. Rows with null or equal ids are packed one by one.
+    """
+    return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json"), id_bytes=2))
 
 
 STAGES = [
