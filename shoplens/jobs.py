@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from shoplens.functions import event_month
-from shoplens.operators import counters, customers, dimensions, incremental, journeys, marts, quality, reports, sessions
+from shoplens.operators import counters, customers, dimensions, incremental, journeys, marts, prices, quality, reports, sessions
 from shoplens.plans import loading, monthly, rebuild
 from shoplens.session import apply_engine_conf, ensure_checkpoint_dir
 from shoplens.sources.store import TableStore
@@ -267,16 +267,8 @@ def build_marts(spark, tables_dir, store_root=None):
 
 
 def refresh_marts(spark, tables_dir, store_root=None):
-    """Recompute the five marts while old versions stay readable; status per mart.
-
-    In a fresh store the marts are first built once, so the refresh replaces
-    existing versions, as it would in service.
-    """
-    store = open_store(spark, "refresh_marts", store_root)
-    events = _events(spark, tables_dir)
-    if not store.exists("mv_sales_funnel"):
-        rebuild.build_marts(events, store)
-    return rebuild.refresh_marts(events, store)
+    """Recompute the five marts while old versions stay readable; status per mart."""
+    return rebuild.refresh_marts(_events(spark, tables_dir), open_store(spark, "refresh_marts", store_root))
 
 
 def update_aggregates(spark, tables_dir, store_root=None):
@@ -550,3 +542,10 @@ def ordered_funnel(spark, tables_dir, days=journeys.FUNNEL_DAYS):
 def user_retention(spark, tables_dir):
     """How many users of each monthly cohort return and buy in each later month."""
     return customers.user_retention(_t(spark, tables_dir, "user_state"), _events(spark, tables_dir))
+
+
+def fill_prices(spark, tables_dir, store_root=None):
+    """Events with missing prices filled in from the price history, which is stored as well."""
+    events = _events(spark, tables_dir)
+    open_store(spark, "fill_prices", store_root).write(prices.price_history(events), "price_history")
+    return prices.fill_prices(events)

@@ -27,13 +27,13 @@ def _funnel_events(events: DataFrame) -> DataFrame:
 def _count_ids(events: DataFrame, *keys: str) -> DataFrame:
     """Events, distinct users and distinct products per ``keys``.
 
-    Events are first counted by user and product, so the distinct counts read those pairs only.
+    Users and products are each reduced to distinct ids on their own, as there are far fewer of
+    either than of pairs; counting the users' rows gives the events.
     """
-    pairs = events.groupBy(*keys, "user_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy(*keys).agg(
-        F.sum("n").alias("event_count"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("product_id").alias("unique_products"))
+    users = events.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(
+        F.sum("n").alias("event_count"), F.count("user_id").alias("unique_users"))
+    products = events.groupBy(*keys, "product_id").agg(F.lit(1)).groupBy(*keys).agg(F.count("product_id").alias("unique_products"))
+    return users.join(products, list(keys))
 
 
 def funnel_by_month(events: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def sales_funnel(events: DataFrame, distinct: str = "per_month") -> DataFrame:
     ``distinct="per_month"`` counts uniques within each calendar month and sums the
     months, so a user active in three months counts three times (the stored mart's
     definition). ``distinct="global"`` counts true distinct ids over the whole period.
-    Either way events are first counted by user and product, which spreads a hot stage
+    Either way events are first counted by user and by product, which spreads a hot stage
     over all tasks.
     """
     if distinct == "global":

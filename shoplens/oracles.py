@@ -7,7 +7,7 @@ state (raw-line parsing, timings, stream progress, model scores) have no entry;
 they are checked by round trips and brute-force comparisons in the tests.
 """
 
-from shoplens.operators import counters, customers, dimensions, incremental, journeys, marts, quality, reports, sessions
+from shoplens.operators import counters, customers, dimensions, incremental, journeys, marts, prices, quality, reports, sessions
 from shoplens.plans import monthly, rebuild
 
 ORACLE_SQL: dict[str, str] = {
@@ -65,6 +65,7 @@ ORACLE_SQL: dict[str, str] = {
     "viewed_together": journeys.VIEWED_TOGETHER_SQL,
     "open_carts": journeys.OPEN_CARTS_SQL,
     "ordered_funnel": journeys.ORDERED_FUNNEL_SQL,
+    "fill_prices": prices.FILL_PRICES_SQL,
     "user_retention": customers.USER_RETENTION_SQL,
     "sessions_by_inactivity": sessions.SESSIONS_BY_INACTIVITY_SQL,
 }

@@ -3,10 +3,9 @@
 Events arrive as files in a landing folder. Each micro-batch is reduced to a small
 partial aggregate and merged by key into a stored state table
 (:class:`~shoplens.streaming.state.BucketedState`): only the hash buckets the batch
-touches are read and rewritten, each stamped with the batch id. The stream's
+touches are read and replaced, in one commit that also records the batch. The stream's
 checkpoint keeps source progress, so a restart resumes where it stopped, and a
-replayed batch skips the buckets that already carry its id, so nothing is counted
-twice. Merges are by key, not by event time, so a late row simply updates its older
+replayed batch changes nothing, so nothing is lost or counted twice. Merges are by key, not by event time, so a late row simply updates its older
 group; no row is dropped for lateness and no in-memory streaming state grows.
 """
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import FUNNEL_STAGES, count_type, event_date, purchase_revenue
 from shoplens.operators.sessions import build_sessions, merge_sessions
-from shoplens.schemas import MONEY_SUM, SESSION_COLUMNS, STAGED_EVENTS
+from shoplens.schemas import MONEY_SUM, SESSION_COLUMNS, SESSIONS, STAGED_EVENTS
 from shoplens.sources.store import TableStore
 from shoplens.streaming.state import DEFAULT_BUCKETS, BucketedState
 
@@ -43,9 +42,8 @@ def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str)
         raise query.exception()
 
 
-def _merge_sum(current: DataFrame | None, partial: DataFrame, keys, measures) -> DataFrame:
-    both = partial if current is None else current.unionByName(partial)
-    return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+def _merge_sum(current: DataFrame, partial: DataFrame, keys, measures) -> DataFrame:
+    return current.unionByName(partial).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 # -- sales funnel ---------------------------------------------------------------------
@@ -74,7 +72,7 @@ def stream_sales_funnel(spark: SparkSession, landing_dir: str, store: TableStore
     """Keep the funnel (true distinct users and products) current as events land."""
     name = "stream_funnel_state"
     keys = ["event_type", "kind", "id"]
-    state = BucketedState(spark, f"{store.root}/{name}", keys, buckets)
+    state = BucketedState(spark, f"{store.root}/{name}", "event_type string, kind string, id bigint, n bigint", keys, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
         state.apply(_funnel_partial(batch), batch_id, lambda cur, part: _merge_sum(cur, part, keys, ["n"]))
@@ -92,7 +90,8 @@ def stream_product_counters(spark: SparkSession, landing_dir: str, store: TableS
                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep per-product view, cart and purchase counters current as events land."""
     name = "stream_product_counters"
-    state = BucketedState(spark, f"{store.root}/{name}", ["product_id"], buckets)
+    schema = "product_id bigint, " + ", ".join(f"{c} bigint" for c in _COUNTERS)
+    state = BucketedState(spark, f"{store.root}/{name}", schema, ["product_id"], buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
         partial = batch.groupBy("product_id").agg(*[count_type(t).alias(c) for c, t in _COUNTERS.items()])
@@ -113,7 +112,8 @@ def stream_brand_daily(spark: SparkSession, landing_dir: str, store: TableStore,
     """
     name = "stream_brand_daily"
     measures = ["views", "carts", "purchases", "revenue"]
-    state = BucketedState(spark, f"{store.root}/{name}", ["date", "brand"], buckets)
+    schema = "date date, brand string, views bigint, carts bigint, purchases bigint, revenue decimal(20,2)"
+    state = BucketedState(spark, f"{store.root}/{name}", schema, ["date", "brand"], buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
         partial = batch.where(F.col("brand").isNotNull()).groupBy(
@@ -138,11 +138,11 @@ def stream_sessions(spark: SparkSession, landing_dir: str, store: TableStore,
     Durations are the merged first-to-last span, so late events widen a session.
     """
     name = "stream_sessions"
-    state = BucketedState(spark, f"{store.root}/{name}", ["session_id"], buckets)
+    state = BucketedState(spark, f"{store.root}/{name}", SESSIONS, ["session_id"], buckets)
 
     def on_batch(batch: DataFrame, batch_id: int):
         state.apply(build_sessions(batch, duration="span"), batch_id,
-                    lambda cur, part: part if cur is None else merge_sessions(cur, part, duration="span"))
+                    lambda cur, part: merge_sessions(cur, part, duration="span"))
 
     run_until_caught_up(event_stream(spark, landing_dir), on_batch, f"{store.root}/_streams/{name}", name)
     return state.read().select(*SESSION_COLUMNS)

@@ -1,78 +1,57 @@
-"""Keyed stream state stored as hash buckets, rewritten only where a batch lands.
+"""Keyed stream state in hash buckets, of which a batch replaces only those that it lands in.
 
-The state table lives at one path, partitioned by ``_bucket = pmod(xxhash64(keys),
-n)``. For each micro-batch only the buckets its keys fall into are read (partition
-pruning), merged with the batch's partial aggregate, staged to the shared checkpoint
-folder, and written back with dynamic partition overwrite, so a batch costs the size
-of the buckets it touches rather than the whole state. Every row of a rewritten
-bucket carries ``_batch``, the batch that last wrote it; a replayed batch skips the
-buckets that already carry its id, so each bucket applies each batch exactly once.
+Buckets are the pieces of a :class:`~shoplens.sources.pieces.PieceTable`. For each micro-batch
+the buckets of its keys are read, merged with the batch's partial aggregate and written anew
+beside the old ones. One commit then puts all of them in place and records the batch, so a
+stream that stops at any point has applied each batch wholly or not at all, and a replayed
+batch changes nothing. A batch costs the size of the buckets it touches, not the whole state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.sources.pieces import PieceTable
+from shoplens.sources.store import TableStore
 
 DEFAULT_BUCKETS = 64
 
 
 class BucketedState:
-    """State rows keyed by ``keys``, stored under ``path`` in ``buckets`` hash buckets."""
+    """State rows of ``schema`` keyed by ``keys``, stored under ``path`` in ``buckets`` hash buckets."""
 
-    def __init__(self, spark: SparkSession, path: str, keys, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, keys, buckets: int = DEFAULT_BUCKETS):
+        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.fields, self.keys, self.buckets = fields.fields, list(keys), buckets
+        self.store = TableStore(spark, path)
+        self.table = PieceTable(self.store, "state", T.StructType([*fields.fields, T.StructField("_bucket", T.IntegerType())]), ["_bucket"])
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.fields])
 
     def apply(self, partial: DataFrame, batch_id: int,
-              merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Merge one batch's partial rows into the buckets they fall into."""
-        partial = partial.withColumn("_bucket", self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._apply(partial, batch_id, merge)
-        finally:
-            partial.unpersist()
-
-    def _apply(self, partial: DataFrame, batch_id: int, merge) -> None:
-        touched = sorted(r[0] for r in partial.select("_bucket").distinct().collect())
-        if not touched:
+              merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge one batch's partial rows into the buckets they fall into, unless that was done before."""
+        last = self.store.current_tag(self.table.list_name)
+        if last is not None and int(last) >= batch_id:
             return
-        stored = self._stored()
-        current = None
-        if stored is not None:
-            current = stored.where(F.col("_bucket").isin(touched))
-            done = {r[0] for r in current.where(F.col("_batch") >= batch_id).select("_bucket").distinct().collect()}
-            todo = [b for b in touched if b not in done]
-            if not todo:
-                return
-            partial = partial.where(F.col("_bucket").isin(todo))
-            current = current.where(F.col("_bucket").isin(todo)).drop("_batch", "_bucket")
-        merged = merge(current, partial.drop("_bucket"))
-        ensure_checkpoint_dir(self.spark)
-        staged = merged.withColumn("_bucket", self._bucket()).withColumn(
-            "_batch", F.lit(batch_id).cast("long")).checkpoint()
-        (staged.repartition("_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path))
-
-    def read(self) -> DataFrame | None:
-        """The current state rows (bucket and batch columns removed)."""
-        stored = self._stored()
-        return None if stored is None else stored.drop("_bucket", "_batch")
+        with self.store.change(tag=str(batch_id)) as changes:
+            partial = changes.write(self._typed(partial), "batch")
+            touched = partial.select(self._bucket().alias("_bucket")).distinct()
+            # There are no more than ``buckets`` of them.
+            numbers = [r[0] for r in touched.collect()]
+            current = self.table.read().where(F.col("_bucket").isin(numbers)).drop("_bucket")
+            merged = self._typed(merge(current, partial)).withColumn("_bucket", self._bucket())
+            batch, _ = self.table.add_batch(merged.repartition("_bucket"), "_bucket")
+            self.table.publish(changes, batch, touched, gone=touched)
+
+    def read(self) -> DataFrame:
+        """The current state rows."""
+        return self.table.read().drop("_bucket")

@@ -9,7 +9,7 @@ from statistics import median
 
 import pytest
 
-from shoplens.operators import customers, journeys, sessions
+from shoplens.operators import customers, journeys, prices, sessions
 from shoplens.schemas import STAGED_EVENTS
 
 START = dt.datetime(2019, 10, 30, 23)
@@ -117,3 +117,22 @@ def test_cohorts_by_hand(spark):
     assert found == [("2019-09", "2019-11", 2, 1, 0, zero, Decimal("50.00")), ("2019-10", "2019-10", 1, 1, 0, zero, all_of),
                      ("2019-10", "2019-11", 1, 1, 1, Decimal("6.00"), all_of), ("2019-11", "2019-11", 1, 1, 1, zero, all_of)]
     assert sum(Counter({r[1]: r[3]})["2019-11"] for r in found) == 3
+
+
+def test_price_history_has_one_interval_for_each_change(spark):
+    rows = random_events(5, 300, products=3, step=60) + [event(1, 8, "view", 0)]
+    known = defaultdict(dict)
+    for when, _, product, _, _, _, price, *_ in rows:
+        if price is not None:
+            known[product][when] = min(price, known[product].get(when, price))
+    expected = []
+    for product, seen in known.items():
+        times = sorted(seen)
+        starts = [t for before, t in zip([None, *times], times) if before is None or seen[before] != seen[t]]
+        expected += [(product, a, b, seen[a]) for a, b in zip(starts, [*starts[1:], None])]
+    history = prices.price_history(frame(spark, rows))
+    assert sorted(map(str, map(tuple, history.collect()))) == sorted(map(str, expected))
+    lookups = frame(spark, rows).select("product_id", "event_time")
+    for r in prices.prices_at(lookups, history).collect():
+        times = [t for t in known[r.product_id] if t <= r.event_time]
+        assert r.price == (known[r.product_id][max(times)] if times else None)
