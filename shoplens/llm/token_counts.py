@@ -59,7 +59,8 @@ def count_tokens(docs: DataFrame, model: str, limit: int = TOKEN_LIMIT) -> DataF
     ``model`` is the path of a SentencePiece file, on every machine. Nothing is added at the
     start or end of a text, and the names of special tokens are ordinary text. Null texts are
     empty and have no tokens; rows with null or equal doc_id are counted one by one. Other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored. Its rows are numbered in two scans, so they must come in
+    the same partitions each time, as those of a stored table do.
     """
     # The tokenizer puts a space before every text that isn't empty.
     pieces = F.when(F.length("text") > 0, F.split(F.concat(F.lit(" "), "text"), CUT))
