@@ -44,9 +44,8 @@ def insert_new_products(products: DataFrame, events: DataFrame, brands: DataFram
                         categories: DataFrame) -> DataFrame:
     """Stored products unchanged, plus products first seen in ``events`` with zero counters.
 
-    Only events of unknown products are described (an anti join first, against the
-    size-checked broadcast list of known ids, so a hot product is never shuffled into
-    one task), so the work grows with the new products, not with the whole history.
+    Only events of unknown products are described, after an anti join with the known
+    ids, so the work grows with the new products, not with the whole history.
     """
     known = (products.select("product_id"))
     unseen = events.join(known, "product_id", "left_anti")

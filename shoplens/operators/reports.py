@@ -145,14 +145,6 @@ def preview_brand_trends(trends: DataFrame, n: int = 10) -> DataFrame:
                       "date", "brand", "views", "carts", "purchases", "unique_users").orderBy("position")
 
 
-def preview(df: DataFrame, n: int, order) -> DataFrame:
-    """The first ``n`` rows of a stored table in an explicit order, numbered from 1."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    top = df.orderBy(*cols).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*cols)).cast("int").alias("position"), *df.columns) \
-        .orderBy("position")
-
-
 _JSON_OPTS = {"ignoreNullFields": "false"}
 
 

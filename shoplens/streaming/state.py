@@ -49,7 +49,7 @@ class BucketedState:
             numbers = [r[0] for r in touched.collect()]
             current = self.table.read().where(F.col("_bucket").isin(numbers)).drop("_bucket")
             merged = self._typed(merge(current, partial)).withColumn("_bucket", self._bucket())
-            batch, _ = self.table.add_batch(merged.repartition("_bucket"), "_bucket")
+            batch, _ = self.table.add_batch(merged.repartition("_bucket"), sort_within=["_bucket"])
             self.table.publish(changes, batch, touched, gone=touched)
 
     def read(self) -> DataFrame:
