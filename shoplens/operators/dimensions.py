@@ -100,7 +100,6 @@ def attach_dimension_keys(df: DataFrame, brands: DataFrame, categories: DataFram
     """Add ``category_id`` and ``brand_id`` looked up by exact code and brand name.
 
     A null or unknown code gets the null member's id; an unknown brand stays null.
-    Both dimensions are broadcast after a size check.
     """
     cats = (categories.where(F.col("category_code").isNotNull())
                               .select(F.col("category_code").alias("_code"), F.col("category_id").alias("_cid")))
