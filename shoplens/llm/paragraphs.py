@@ -1,11 +1,11 @@
 """Passages that repeat across documents.
 
-Runs of words that documents share are found whole, to the word where they really end. To
-these come near copies. They can begin anywhere, so paragraphs are found by content: a text is cut
-where a hash of two neighbouring words is the smallest around. The same passage is cut at
-the same words in every document. Two sets of shingles that are similar enough must share one
-of their few smallest, so paragraphs that do are compared by exact Jaccard similarity, and
-clusters of them are repeats.
+Near copies can begin anywhere, so paragraphs are found by content: a text is cut where a
+hash of two neighbouring words is the smallest around. The same passage is cut at the same
+words in every document. Bands of MinHash registers propose similar paragraphs, their exact
+Jaccard similarity decides, and the components of the links are repeats. Runs of words that
+documents share word by word show where passages really begin and end, and find those that are
+shorter than a paragraph.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.near_duplicates import near_groups, shared_buckets
+from shoplens.llm.near_duplicates import band_keys, near_groups, shared_buckets
 from shoplens.llm.passages import shared_runs
 from shoplens.llm.shared import store
-from shoplens.llm.words import SHINGLE, distinct_shingles, mix, shingle_hashes, words_in_place
+from shoplens.llm.words import SHINGLE, mix, shingle_hashes, words_in_place
 
 SIMILARITY = 0.8
-# A cut has the smallest hash among so many words to either side: paragraphs have some 13 words.
-REACH = 6
+# A cut has the smallest hash among so many words to either side: paragraphs have some 65 words,
+# so that one changed word leaves them similar.
+REACH = 32
+# With bands of two registers, paragraphs of similarity 0.8 share one of eight in 99.97% of cases.
+REGISTERS, BAND_SIZE = 16, 2
 # Repeated words that follow each other are a passage from this number on.
 SHORTEST_PASSAGE = 16
 PARAGRAPH = "doc_id bigint, place int, start bigint, stop bigint, words int, hash bigint, bands array<bigint>"
@@ -48,38 +51,35 @@ def paragraph_ends(words: np.ndarray, offsets: np.ndarray, reach: int = REACH) -
     return np.flatnonzero(cut) + 1
 
 
-def smallest_shingles(shingles: np.ndarray, offsets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """So many of the smallest shingles of each set that any two sets of that Jaccard ``similarity`` share one."""
-    shingles, offsets = distinct_shingles(shingles, offsets)
-    sizes = np.diff(offsets)
-    # Similar sets have at least this share of either in common; the rest can be smaller than all of it.
-    taken = np.minimum(sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, sizes)
-    rank = np.arange(len(shingles)) - np.repeat(offsets[:-1], sizes)
-    return shingles[rank < np.repeat(taken, sizes)], np.concatenate([[0], np.cumsum(taken)])
+def paragraph_bands(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Keys of the MinHash bands of every paragraph's set of shingles; none may be empty."""
+    seeds = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
+    registers = [np.minimum.reduceat(mix(shingles ^ seed), offsets[:-1]) for seed in seeds]
+    return band_keys(np.stack(registers, axis=1), BAND_SIZE)
 
 
-def _find(similarity: float):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, first, last, offsets = words_in_place(batch.column("text").to_pylist())
-            ends = paragraph_ends(words, offsets)
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
-            text = np.searchsorted(offsets, starts, "right") - 1
-            shingles, held = shingle_hashes(words, np.concatenate([starts, ends[-1:]]) if len(ends) else np.zeros(1, np.int64))
-            total = np.add.reduceat(shingles, held[:-1]).view(np.int64) if len(ends) else np.empty(0, np.int64)
-            smallest, cuts = smallest_shingles(shingles, held, similarity)
-            bands = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(smallest.view(np.int64)))
-            long = ends - starts >= SHINGLE
-            columns = [(starts - offsets[text]).astype(np.int32), first[starts], last[ends - 1], (ends - starts).astype(np.int32), total]
-            ids = batch.column("doc_id").take(pa.array(text[long]))
-            yield pa.RecordBatch.from_arrays([ids, *(pa.array(c[long]) for c in columns), bands.filter(pa.array(long))],
-                                             names=["doc_id", "place", "start", "stop", "words", "hash", "bands"])
-    return find
-
-
-def find_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Paragraphs of at least five words: where they are (first word, and bytes of the UTF-8 text), their hashes and smallest shingles."""
-    return docs.select("doc_id", "text").mapInArrow(_find(similarity), PARAGRAPH)
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, first, last, offsets = words_in_place(batch.column("text").to_pylist())
+        if not len(words):
+            continue
+        ends = paragraph_ends(words, offsets)
+        starts = np.concatenate([[0], ends[:-1]])
+        text = np.searchsorted(offsets, starts, "right") - 1
+        shingles, held = shingle_hashes(words, np.append(starts, ends[-1]))
+        total = np.add.reduceat(shingles, held[:-1]).view(np.int64)
+        long = ends - starts >= SHINGLE
+        keys = paragraph_bands(shingles, held)[long]
+        bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32()), pa.array(keys.ravel()))
+        columns = [(starts - offsets[text]).astype(np.int32), first[starts], last[ends - 1], (ends - starts).astype(np.int32), total]
+        ids = batch.column("doc_id").take(pa.array(text[long]))
+        yield pa.RecordBatch.from_arrays([ids, *(pa.array(c[long]) for c in columns), bands],
+                                         names=["doc_id", "place", "start", "stop", "words", "hash", "bands"])
+
+
+def find_paragraphs(docs: DataFrame) -> DataFrame:
+    """Paragraphs of at least five words: where they are (first word, and bytes of the UTF-8 text), their hashes and bands."""
+    return docs.select("doc_id", "text").mapInArrow(_find, PARAGRAPH)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,11 +97,16 @@ def _passages(shortest: int):
         for batch in batches:
             _, first, last, offsets = words_in_place(batch.column("text").to_pylist())
             doc_ids, parts = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("parts")
-            place, until, cluster, first_doc = (f.to_numpy(zero_copy_only=False) for f in parts.flatten().flatten())
+            place, until, cluster, first_doc, near = (f.to_numpy(zero_copy_only=False) for f in parts.flatten().flatten())
             text = np.repeat(np.arange(len(doc_ids)), parts.value_lengths().to_numpy(zero_copy_only=False))
             begin, end, known = offsets[text] + place, offsets[text] + until, first_doc < doc_ids[text]
 
             count = lambda some: np.cumsum(np.bincount(begin[some], minlength=len(first) + 1) - np.bincount(end[some], minlength=len(first) + 1))
+            # Near copies reach from the first to the last of their words that are shared word by word.
+            exact = np.flatnonzero(count(~near))
+            before, behind = np.searchsorted(exact, begin), np.searchsorted(exact, end)
+            trimmed = near & (before < behind)
+            begin[trimmed], end[trimmed] = exact[before[trimmed]], exact[behind[trimmed] - 1] + 1
             at = np.flatnonzero(count(slice(None)))
             owner, cut = np.searchsorted(offsets, at, "right") - 1, count(known)[at] > 0
             apart = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(owner) != 0)])[:len(at)]
@@ -130,13 +135,12 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest:
     part of it), first_doc_id (the smallest doc_id that has this part) and kept: true where the
     passage stays, as no document with a smaller doc_id has it. Passages are runs of repeated
     words, at least ``shortest`` of them, divided where ``kept`` changes. Every run of that length that documents share word by
-    word is found to its ends; at the ends of near copies, up to a paragraph of what really
-    repeats can be missing, or a few words beside it can be included. Case and punctuation are
+    word is found to its ends; near copies join such runs across changed words. Case and punctuation are
     ignored. Repeats within a single document are no repeats here. Documents without repeats,
     text or id give no rows.
     """
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    paragraphs = store(find_paragraphs(docs, similarity), "paragraphs")
+    paragraphs = store(find_paragraphs(docs), "paragraphs")
     hashes = store(paragraphs.groupBy(F.col("hash").alias("key")).agg(
         F.min(F.struct("doc_id", "start", "stop", "bands")).alias("at"), F.max("doc_id").alias("last")).select("key", "at.*", "last"), "hashes")
 
@@ -152,10 +156,10 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest:
     clusters = placed.groupBy(F.col("cluster").alias("of")).agg(F.min("doc_id").alias("first_doc_id"), F.max("last").alias("last")).where("first_doc_id < last")
     repeated = placed.join(clusters, F.col("cluster") == F.col("of")).select("key", "cluster", "first_doc_id")
     near = paragraphs.join(repeated, F.col("hash") == F.col("key")).select(
-        "doc_id", "place", (F.col("place") + F.col("words")).alias("until"), "cluster", "first_doc_id")
+        "doc_id", "place", (F.col("place") + F.col("words")).alias("until"), "cluster", "first_doc_id", F.lit(True).alias("near"))
 
-    parts = near.union(shared_runs(docs, shortest)).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("place", "until", "cluster", "first_doc_id")).alias("parts"))
+    parts = near.union(shared_runs(docs, shortest).withColumn("near", F.lit(False))).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("place", "until", "cluster", "first_doc_id", "near")).alias("parts"))
     held = docs.join(parts, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "parts")
     return store(held.mapInArrow(_passages(shortest), PASSAGE), "passages")
 

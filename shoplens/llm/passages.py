@@ -19,6 +19,8 @@ from shoplens.llm.words import SHINGLE, mix, word_hashes
 
 # Bytes of text whose windows are compared at a time in one task.
 SLICE_BYTES = 1 << 23
+# Only windows of one slice are compared, for which six bytes of their hashes are enough.
+WINDOW_BYTES = 6
 SENT = "slice int, doc_ids binary, places binary, counts binary, windows binary"
 FOUND = "doc_id bigint, place int, until int, cluster bigint, first_doc_id bigint"
 
@@ -58,6 +60,7 @@ def _send(shortest: int, slices: int):
             new, counts = new[order], counts[order]
             ends = np.cumsum(counts)
             sent = windows[whole[np.arange(ends[-1]) + np.repeat(new - ends + counts, counts)]]
+            sent = sent.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WINDOW_BYTES]
             owner = text[whole[new]]
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]
             places = (whole[new] - offsets[owner]).astype(np.int32)
@@ -74,9 +77,12 @@ def _send(shortest: int, slices: int):
 
 def _meet(shortest: int):
     def meet(sent: pa.Table) -> pa.Table:
-        doc_ids, places, counts, windows = (
+        doc_ids, places, counts, short = (
             np.frombuffer(b"".join(sent[c].to_pylist()), kind)
-            for c, kind in (("doc_ids", np.int64), ("places", np.int32), ("counts", np.int32), ("windows", np.int64)))
+            for c, kind in (("doc_ids", np.int64), ("places", np.int32), ("counts", np.int32), ("windows", np.uint8)))
+        windows = np.zeros((len(short) // WINDOW_BYTES, 8), np.uint8)
+        windows[:, :WINDOW_BYTES] = short.reshape(-1, WINDOW_BYTES)
+        windows = windows.view("<u8").ravel()
         run = np.repeat(np.arange(len(counts)), counts)
         order = np.argsort(windows)
         ordered, docs = windows[order], doc_ids[run[order]]
@@ -91,9 +97,10 @@ def _meet(shortest: int):
         begins = np.flatnonzero(begins)
         held = np.diff(np.append(begins, len(at)))
         at = at[begins]
+        cluster = mix(windows[at] ^ mix(np.full(1, sent["slice"][0].as_py() + 1, np.uint64))).view(np.int64)
         place = places[run[at]] + (at - (np.cumsum(counts) - counts)[run[at]])
         return pa.table({"doc_id": doc_ids[run[at]], "place": place.astype(np.int32),
-                         "until": (place + held + shortest - 1).astype(np.int32), "cluster": windows[at], "first_doc_id": first[at]})
+                         "until": (place + held + shortest - 1).astype(np.int32), "cluster": cluster, "first_doc_id": first[at]})
     return meet
 
 

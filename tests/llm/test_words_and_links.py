@@ -149,16 +149,29 @@ def test_run_with_kept_and_repeated_parts_counts_as_a_whole(spark):
         assert set(whole.split()) <= set(" ".join(text[r.start:r.stop].decode() for r in of[i]).split())
 
 
-def test_similar_sets_share_one_of_their_smallest_shingles():
-    rng, met = random.Random(4), 0
+def test_similar_sets_share_a_band():
+    rng, met = random.Random(4), []
     for _ in range(3000):
-        a = rng.sample(range(1 << 40), rng.randint(1, 30))
+        a = rng.sample(range(1 << 40), rng.randint(1, 50))
         b = a[rng.randint(0, len(a) // 5):] + rng.sample(range(1 << 40), rng.randint(0, len(a) // 5))
         if len({*a} & {*b}) / len({*a} | {*b}) >= 0.8:
-            found, cuts = paragraphs.smallest_shingles(np.array(a + b, np.uint64), np.array([0, len(a), len(a) + len(b)]), 0.8)
-            assert {*found[:cuts[1]]} & {*found[cuts[1]:]}
-            met += 1
-    assert met > 500
+            left, right = paragraphs.paragraph_bands(words.mix(np.array(a + b, np.uint64)), np.array([0, len(a), len(a) + len(b)]))
+            met.append(bool({*left} & {*right}))
+    assert len(met) > 500 and np.mean(met) > 0.995
+
+
+def test_near_copies_join_runs_across_changed_words(spark):
+    # The passage is the same in all documents but for one word in each. That word is found
+    # where its paragraph is long enough to stay similar.
+    shared = invented_text(6000, 150)
+    rows = [(i, f"{invented_text(6001 + i, 60)} {edited(shared, 30 + 22 * i)} {invented_text(6101 + i, 60)}") for i in range(5)]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    joined = 0
+    for i, text in rows:
+        covered = " ".join(text.encode()[r.start:r.stop].decode() for r in found if r.doc_id == i).split()
+        assert [w for w in covered if w != "edited"] == [w for w in edited(shared, 30 + 22 * i).split() if w != "edited"]
+        joined += "edited" in covered
+    assert joined >= 2
 
 
 def test_common_phrase_hides_no_near_copy(spark):
@@ -166,8 +179,7 @@ def test_common_phrase_hides_no_near_copy(spark):
     phrase = invented_text(5000, 30)
     texts = [f"{phrase} {invented_text(5001 + i // 2, 45)}" for i in range(80)]
     texts = [edited(t, 50) if i % 2 else t for i, t in enumerate(texts)]
-    found, cuts = paragraphs.smallest_shingles(*words.shingle_hashes(*words.word_hashes(texts)), 0.8)
-    bands = [found[a:b].view(np.int64).tolist() for a, b in itertools.pairwise(cuts)]
+    bands = paragraphs.paragraph_bands(*words.shingle_hashes(*words.word_hashes(texts))).tolist()
     members = near_duplicates.shared_buckets(spark.createDataFrame(list(enumerate(bands)), "key bigint, bands array<bigint>"))
     groups = near_duplicates.near_groups(members, spark.createDataFrame(list(enumerate(texts)), "key bigint, text string"), 0.8, multiset=False)
     assert {r.node: r.component for r in groups.collect()} == {i: i // 2 * 2 for i in range(80)}
