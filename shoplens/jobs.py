@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 from shoplens.functions import event_month
-from shoplens.operators import counters, customers, dimensions, incremental, journeys, marts, prices, quality, reports, sessions
-from shoplens.plans import loading, monthly, rebuild
+from shoplens.operators import audience, counters, customers, dimensions, incremental, journeys, marts, prices, quality, reports, sessions
+from shoplens.plans import exporting, loading, monthly, rebuild
 from shoplens.session import apply_engine_conf, ensure_checkpoint_dir
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import read_table
@@ -32,6 +32,8 @@ TOP_BRANDS = 10
 PREVIEW_ROWS = 10
 TREND_START = dt.date(2019, 11, 15)
 TREND_END = dt.date(2020, 1, 31)
+EXPORT_LIMIT = 50
+EXPORT_END = dt.date(2019, 12, 31)
 DELTA_MONTH = "2019-10"
 SCAN_MONTHS = ("2019-11", "2020-02")
 
@@ -432,6 +434,21 @@ def session_payload(spark, tables_dir, store_root=None):
     return reports.write_payload(reports.session_payload(session_report(spark, tables_dir)), f"{store.root}/sessions.json")
 
 
+def export_reports(spark, tables_dir, store_root=None, limit=EXPORT_LIMIT, brand=None, start=None, end=EXPORT_END):
+    """All five reports as JSON files, from the marts in ``store_root``; marts are built first where one is missing.
+
+    ``brand`` is by default the one with most events, in upper case.
+    """
+    reports.check_limit(limit)
+    store, events = open_store(spark, "export_reports", store_root), _events(spark, tables_dir)
+    if not all(store.exists(name) for name in marts.MART_NAMES):
+        brands, categories = _dims(spark, tables_dir)
+        rebuild.build_marts(events, store, {
+            "brands": brands, "categories": categories,
+            "products": _t(spark, tables_dir, "product_state"), "sessions": _t(spark, tables_dir, "session_state")})
+    return exporting.export_reports(store, _trend_brand(events) if brand is None else brand, start, end, limit)
+
+
 def brand_totals(spark, tables_dir):
     """Purchases and revenue per brand."""
     return reports.brand_totals(_events(spark, tables_dir))
@@ -544,6 +561,21 @@ def user_retention(spark, tables_dir):
     return customers.user_retention(_t(spark, tables_dir, "user_state"), _events(spark, tables_dir))
 
 
+def score_customers(spark, tables_dir):
+    """Every buyer's scores by latest purchase, number of purchases and money spent."""
+    return customers.score_customers(_events(spark, tables_dir))
+
+
+def audience_reach(spark, tables_dir, store_root=None):
+    """People that each brand reaches a month and in all, and those who viewed but never bought, from stored summaries.
+
+    The events' summaries are added to those in ``store_root``.
+    """
+    store = open_store(spark, "audience_reach", store_root)
+    audience.add_audience(_events(spark, tables_dir), store)
+    return audience.reach_by_month(audience.read_audience(store))
+
+
 def fill_prices(spark, tables_dir, store_root=None):
     """Events with missing prices filled in from the price history, which is stored as well."""
     events = _events(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Customers over time: monthly cohorts and how many of their users come back."""
+"""Customers over time: monthly cohorts and how many of their users come back, and scores of buyers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import event_month, percent
 from shoplens.functions.columns import sql_percent
+from shoplens.operators.keys import number_rows
 from shoplens.schemas import MONEY_SUM
 
 
@@ -43,3 +44,36 @@ SELECT cohort_month, activity_month, cohort_users, active_users, buyers, revenue
        {sql_percent('active_users', 'cohort_users')} AS retention_rate
 FROM m JOIN n USING (cohort_month)
 """
+
+
+def score_customers(events: DataFrame) -> DataFrame:
+    """Score every buyer from 1 to 5 by latest purchase, number of purchases and money spent.
+
+    A score is 1 plus the whole part of 5 * s / n, for n buyers of whom s have a smaller value.
+    That is one more than the number of fifths of the buyers that lie below, so only the last
+    value of each fifth is needed to score all. Missing prices add nothing.
+    """
+    buyers = events.where(F.col("event_type") == "purchase").groupBy("user_id").agg(
+        F.max("event_time").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY_SUM).alias("revenue")).checkpoint()
+    n = buyers.count()
+    ends = [-(-fifth * n // 5) for fifth in range(1, 5)]
+
+    def score(measure: str, name: str):
+        numbered = number_rows(buyers.select(measure, "user_id"), [measure, "user_id"], "place")
+        found = {r.place: r[measure] for r in numbered.where(F.col("place").isin(ends)).select("place", measure).collect()}
+        as_stored = buyers.schema[measure].dataType
+        below = [(F.col(measure) > F.lit(str(found[end])).cast(as_stored)).cast("int") for end in ends if end in found]
+        return sum(below, F.lit(1)).alias(name)
+
+    return buyers.select("*", score("last_purchase", "recency_score"), score("purchases", "frequency_score"), score("revenue", "monetary_score"))
+
+
+SCORE_CUSTOMERS_SQL = """
+WITH b AS (SELECT user_id, max(event_time) AS last_purchase, count(*) AS purchases, CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS revenue
+           FROM shop_events WHERE event_type = 'purchase' GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM b
+"""

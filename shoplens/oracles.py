@@ -67,5 +67,6 @@ ORACLE_SQL: dict[str, str] = {
     "ordered_funnel": journeys.ORDERED_FUNNEL_SQL,
     "fill_prices": prices.FILL_PRICES_SQL,
     "user_retention": customers.USER_RETENTION_SQL,
+    "score_customers": customers.SCORE_CUSTOMERS_SQL,
     "sessions_by_inactivity": sessions.SESSIONS_BY_INACTIVITY_SQL,
 }
