@@ -158,7 +158,9 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, shortest:
     near = paragraphs.join(repeated, F.col("hash") == F.col("key")).select(
         "doc_id", "place", (F.col("place") + F.col("words")).alias("until"), "cluster", "first_doc_id", F.lit(True).alias("near"))
 
-    parts = near.union(shared_runs(docs, shortest).withColumn("near", F.lit(False))).groupBy(F.col("doc_id").alias("_id")).agg(
+    # Stored first, so that the disk holding all windows is free before whole texts are sent.
+    found = store(near.union(shared_runs(docs, shortest).withColumn("near", F.lit(False))), "parts")
+    parts = found.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("place", "until", "cluster", "first_doc_id", "near")).alias("parts"))
     held = docs.join(parts, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "parts")
     return store(held.mapInArrow(_passages(shortest), PASSAGE), "passages")
