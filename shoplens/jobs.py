@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from shoplens.functions import event_month
-from shoplens.operators import audience, counters, customers, dimensions, incremental, journeys, marts, prices, quality, reports, sessions
+from shoplens.operators import audience, counters, customers, dimensions, incremental, journeys, marts, prices, quality, recommendations, reports, sessions
 from shoplens.plans import exporting, loading, monthly, rebuild
 from shoplens.session import apply_engine_conf, ensure_checkpoint_dir
 from shoplens.sources.store import TableStore
@@ -32,6 +32,7 @@ TOP_BRANDS = 10
 PREVIEW_ROWS = 10
 TREND_START = dt.date(2019, 11, 15)
 TREND_END = dt.date(2020, 1, 31)
+RECOMMEND_FROM = "2020-04-01"
 EXPORT_LIMIT = 50
 EXPORT_END = dt.date(2019, 12, 31)
 DELTA_MONTH = "2019-10"
@@ -566,6 +567,17 @@ def score_customers(spark, tables_dir):
     return customers.score_customers(_events(spark, tables_dir))
 
 
+def recommend_products(spark, tables_dir, store_root=None, cutoff=RECOMMEND_FROM):
+    """Ten products for every user with events before ``cutoff``; lists and their share of hits are stored."""
+    store = open_store(spark, "recommend_products", store_root)
+    lists, hits = recommendations.recommend_products(_events(spark, tables_dir), dt.datetime.fromisoformat(cutoff))
+    with store.change() as changes:
+        stored = changes.write(lists, "recommendations")
+        found = changes.write(hits, "recommendation_quality").first()
+    log.info("of %s users, lists reach %s and the most popular products %s", *found)
+    return stored
+
+
 def audience_reach(spark, tables_dir, store_root=None):
     """People that each brand reaches a month and in all, and those who viewed but never bought, from stored summaries.
 
