@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import loading
 from shoplens.schemas import EVENT_LINES
-from shoplens.sources.raw_lines import HEADER, accepted_events, parse_lines
+from shoplens.sources.raw_lines import HEADER, accepted_events, parse_lines, rejected_lines
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import read_table
 
@@ -182,3 +182,12 @@ def test_create_tables_is_idempotent(spark, store_root):
     again = {r.table_name for r in rebuild.create_tables(spark, store_root, "shop_check").collect()}
     assert first == again == {"events", "brands", "categories", "users", "products", "sessions"}
     assert spark.table("shop_check.events").columns[-1] == "event_month"
+
+
+def test_a_line_is_parsed_once_for_all_checks(spark, capsys):
+    lines = spark.range(3).select(F.lit("f").alias("file_name"), F.lit("2020-01-01").cast("timestamp_ntz").alias("file_time"),
+                                  F.col("id").alias("line_no"), F.concat("id", F.lit(",broken")).alias("line"))
+    rejected = rejected_lines(parse_lines(lines))
+    rejected.explain()
+    assert capsys.readouterr().out.count("from_csv(") == 1
+    assert [(r.line_no, r.reject_reason) for r in rejected.orderBy("line_no").collect()] == [(n, "field_count") for n in range(3)]
