@@ -15,8 +15,9 @@ from shoplens.streaming.incremental import event_stream, run_until_caught_up
 def stream_load_events(spark: SparkSession, landing_dir: str, store: TableStore) -> DataFrame:
     """Load raw-file deliveries continuously with the batch load's validation.
 
-    Each landed file holds one delivery's lines. A file name already taken in is
-    ignored when delivered again. Accepted rows are written under
+    A delivery's lines land together, in one file or several; a batch takes in all deliveries
+    that have landed since the last one. A file name already taken in is ignored when delivered
+    again; of several deliveries in one batch the earliest counts. Accepted rows are written under
     ``event_month=.../load_batch=...`` with dynamic partition overwrite, so replaying
     a batch rewrites exactly its own files; rejected lines go to a quarantine table
     the same way. The set of taken file names is committed last, tagged with the

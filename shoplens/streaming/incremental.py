@@ -22,12 +22,16 @@ from shoplens.streaming.state import DEFAULT_BUCKETS, BucketedState
 
 
 def event_stream(spark: SparkSession, landing_dir: str, schema=STAGED_EVENTS,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of Parquet files landing in ``landing_dir``, oldest first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of Parquet files landing in ``landing_dir``, oldest first.
+
+    A batch takes in all files that have landed since the last one, so the number of batches
+    doesn't grow with that of files; ``max_files_per_trigger`` cuts a backlog into smaller ones.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str) -> None:
