@@ -100,14 +100,14 @@ def sessions_by_inactivity(events: DataFrame, minutes: int = 30) -> DataFrame:
     """Visits: runs of a user's events without a pause longer than ``minutes``; session UUIDs are ignored.
 
     Every event belongs to one visit, also those without a session. A pause of exactly
-    ``minutes`` doesn't end a visit. Events of equal user and time are summed up first.
+    ``minutes`` doesn't end a visit. Events are sent once, by user; each task sums up those of
+    equal user and time before.
     """
     is_purchase = F.col("event_type") == "purchase"
-    moments = events.groupBy("user_id", "event_time").agg(
-        F.count(F.lit(1)).alias("n"), F.bool_or(is_purchase).alias("buys"), F.sum(F.when(is_purchase, F.col("price"))).alias("spent"))
-    visits = moments.groupBy("user_id", F.session_window("event_time", f"{minutes} minutes")).agg(
-        F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"), F.sum("n").alias("event_count"),
-        F.bool_or("buys").alias("has_purchase"), F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"))
+    visits = events.groupBy("user_id", F.session_window("event_time", f"{minutes} minutes")).agg(
+        F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"), F.count(F.lit(1)).alias("event_count"),
+        F.bool_or(is_purchase).alias("has_purchase"),
+        F.coalesce(F.sum(F.when(is_purchase, F.col("price"))), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"))
     return visits.drop("session_window")
 
 

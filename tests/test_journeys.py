@@ -136,3 +136,8 @@ def test_price_history_has_one_interval_for_each_change(spark):
     for r in prices.prices_at(lookups, history).collect():
         times = [t for t in known[r.product_id] if t <= r.event_time]
         assert r.price == (known[r.product_id][max(times)] if times else None)
+
+
+def test_events_are_sent_once_for_visits(spark, capsys):
+    sessions.sessions_by_inactivity(frame(spark, random_events(5))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
