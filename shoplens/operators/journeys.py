@@ -5,33 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Products of one session that one task compares with as many others.
+# Products of one session that are compared with as many others at once.
 SESSION_BLOCK = 200
 MOST_SIMILAR = 10
 FUNNEL_DAYS = 30
 
 
+def _block_pairs(sessions: DataFrame, block: int) -> DataFrame:
+    """Every pair of blocks of a session's ``products``, dealt out evenly; ``right`` is null for a block with itself."""
+    part = lambda i: F.slice("products", F.col(i) * block + 1, F.lit(block))
+    last = F.ceil(F.size("products") / block).cast("int") - 1
+    lefts = sessions.select("products", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    both = lefts.select("products", "i", F.explode(F.sequence(F.col("i"), last)).alias("j"))
+    tasks = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return both.select(part("i").alias("left"), F.when(F.col("i") < F.col("j"), part("j")).alias("right")).repartition(tasks)
+
+
+def _pairs(blocks: DataFrame) -> DataFrame:
+    """Pairs a < b of a product in ``left`` and one in ``right``, or of two in ``left`` where that is null."""
+    firsts = blocks.select(F.posexplode("left").alias("at", "x"), "left", "right")
+    others = F.coalesce("right", F.slice("left", F.col("at") + 2, F.size("left")))
+    return firsts.select("x", F.explode(others).alias("y")).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
 def viewed_together(events: DataFrame, best: int = MOST_SIMILAR, least_shared: int = 2, block: int = SESSION_BLOCK) -> DataFrame:
     """For every product, the ``best`` products whose viewing sessions overlap most with its own.
 
     Similarity is the share of sessions viewing both among those viewing either (Jaccard); pairs
     with fewer than ``least_shared`` common sessions are left out, ties go to the smaller id.
-    A session of many products is cut into blocks of about ``block``, and every pair of blocks is
-    compared by itself, so no session meets in one task. Pairs are counted before any grouping by
+    A session is one row with its products, so its key is sent once and not with each of them.
+    A session of more than ``block`` products is cut into blocks, and every pair of blocks is dealt
+    out by itself, so no task makes all its pairs. Pairs are counted before any grouping by
     product, and only the best of each task reach the ranking of a product.
     """
-    session = ["user_session", "user_id"]
-    views = events.where((F.col("event_type") == "view") & F.col("user_session").isNotNull()).select(*session, "product_id").distinct()
-    sessions_of = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("sessions"))
-    # A product of few sessions can't share more, so its pairs needn't be made.
-    views = views.join(sessions_of.where(F.col("sessions") >= least_shared), "product_id")
-    blocks = views.groupBy(*session).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    placed = views.join(blocks, session).withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = placed.select(*session, F.col("own").alias("i"), others.alias("j"), F.col("product_id").alias("a"), F.col("sessions").alias("of_a"))
-    right = placed.select(*session, F.col("own").alias("j"), others.alias("i"), F.col("product_id").alias("b"), F.col("sessions").alias("of_b"))
-    pairs = left.join(right, [*session, "i", "j"]).where("a < b").groupBy("a", "b", "of_a", "of_b").agg(F.count(F.lit(1)).alias("shared_sessions"))
-    pairs = pairs.where(F.col("shared_sessions") >= least_shared).withColumn(
+    views = events.where((F.col("event_type") == "view") & F.col("user_session").isNotNull())
+    viewed = views.groupBy("user_session", "user_id").agg(F.collect_set("product_id").alias("products"))
+    sessions_of = viewed.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("sessions"))
+    # Sessions without a user have no pairs. Told by value, not by a filter, so that both uses share one exchange.
+    several = viewed.select(F.when(F.col("user_id").isNotNull(), F.col("products")).alias("products")).where(F.size("products") > 1)
+    small = several.where(F.size("products") <= block).select(F.col("products").alias("left"), F.lit(None).cast("array<bigint>").alias("right"))
+    pairs = _pairs(small.unionByName(_block_pairs(several.where(F.size("products") > block), block)))
+    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_sessions")).where(F.col("shared_sessions") >= least_shared)
+    for side in "ab":
+        pairs = pairs.join(sessions_of.select(F.col("product_id").alias(side), F.col("sessions").alias(f"of_{side}")), side)
+    pairs = pairs.withColumn(
         "similarity", F.col("shared_sessions") / (F.col("of_a") + F.col("of_b") - F.col("shared_sessions")))
     sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("similar_product_id")),
                     F.struct(F.col("b").alias("product_id"), F.col("a").alias("similar_product_id")))

@@ -25,8 +25,12 @@ DOUBT = 10
 
 
 def _best(candidates: DataFrame, bought: DataFrame, length: int) -> DataFrame:
-    """Each user's ``length`` candidates of the highest score that the user hasn't bought; ties go to the smaller id."""
-    left = candidates.join(bought, ["user_id", "product_id"], "left_anti").groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
+    """Each user's ``length`` candidates of the highest score that the user hasn't bought; ties go to the smaller id.
+
+    Candidates and purchases are dealt out by user once, which serves both the grouping and the ranking.
+    """
+    marked = candidates.withColumn("bought", F.lit(False)).unionByName(bought.select("*", F.lit(None).cast("double").alias("score"), F.lit(True).alias("bought")))
+    left = marked.repartition("user_id").groupBy("user_id", "product_id").agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought")).where("NOT bought")
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id"))
     return left.withColumn("position", position).where(F.col("position") <= length).select("user_id", "position", "product_id", "score")
 
@@ -52,15 +56,19 @@ def recommend_products(events: DataFrame, cutoff: dt.datetime, length: int = LIS
         "place", "product_id", (F.col("users") / F.lit(max(users.count(), 1))).alias("score"))
 
     # Of the first places, as many as a list has remain even if all that the user bought are among them.
-    places = users.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("bought") + length)).alias("place"))
+    places = users.select("user_id", "bought", F.explode(F.sequence(F.lit(1).cast("long"), F.col("bought") + length)).alias("place"))
     first, behind = F.col("place") <= COMMON_PLACES, F.col("place") > COMMON_PLACES
-    popular = places.where(first).join(F.broadcast(ranked.where(first)), "place").unionByName(
-        places.where(behind).join(ranked.where(behind), "place")).select("user_id", "product_id", "score")
-    known = pairs.select("user_id", "product_id")
-    again = known.join(products.select("product_id", (F.col("returned") / (F.col("users") + DOUBT)).alias("score")), "product_id")
-    similar = viewed_together(history).select("product_id", "similar_product_id", F.col("similarity").alias("score"))
-    related = known.join(similar, "product_id").select("user_id", F.col("similar_product_id").alias("product_id"), "score")
-    lists = _best(popular.unionByName(again).unionByName(related), bought, length).checkpoint()
+    placed = places.where(first).join(F.broadcast(ranked.where(first)), "place").unionByName(
+        places.where(behind).join(ranked.where(behind), "place"))
+    popular = placed.select("user_id", "product_id", "score")
+    # The last of these places bounds a user's list from below, so nothing under its score is sent on.
+    least = placed.where(F.col("place") == F.col("bought") + length).select("user_id", F.col("score").alias("least"))
+    known = pairs.select("user_id", "product_id").join(least, "user_id", "left")
+    again = products.select("product_id", F.col("product_id").alias("offered"), (F.col("returned") / (F.col("users") + DOUBT)).alias("score"))
+    similar = viewed_together(history).select("product_id", F.col("similar_product_id").alias("offered"), F.col("similarity").alias("score"))
+    related = known.join(again.unionByName(similar), "product_id").where(F.col("least").isNull() | (F.col("score") >= F.col("least"))).select(
+        "user_id", F.col("offered").alias("product_id"), "score")
+    lists = _best(popular.unionByName(related), bought, length).checkpoint()
 
     later = events.where(F.col("event_time") >= border).select("user_id", "product_id").distinct()
     wanted = later.join(users, "user_id", "left_semi").join(bought, ["user_id", "product_id"], "left_anti")

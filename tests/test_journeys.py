@@ -138,6 +138,14 @@ def test_price_history_has_one_interval_for_each_change(spark):
         assert r.price == (known[r.product_id][max(times)] if times else None)
 
 
+def test_session_keys_are_sent_once_per_session(spark, capsys):
+    found = journeys.viewed_together(frame(spark, random_events(5)))
+    found.collect()
+    found.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0].splitlines()
+    assert len([line for line in final if "hashpartitioning(user_session" in line and "ReusedExchange" not in line]) == 1
+
+
 def test_events_are_sent_once_for_visits(spark, capsys):
     sessions.sessions_by_inactivity(frame(spark, random_events(5))).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
