@@ -65,8 +65,8 @@ def expansion_lengths(first: int, rules: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The ids that ``symbols`` stand for."""
+def _replace_rules(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The ids that ``symbols`` stand for, by replacing rules with their pairs until only ids are left."""
     while (replaced := symbols >= first).any():
         at = np.cumsum(replaced + 1) - 1
         pairs = rules[symbols[replaced] - first]
@@ -77,6 +77,16 @@ def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The ids that ``symbols`` stand for; each different symbol is worked out once."""
+    used = np.bincount(symbols, minlength=first + len(rules)) > 0
+    lengths = np.where(used, np.concatenate([np.ones(first, np.int64), expansion_lengths(first, rules)]), 0)
+    table = _replace_rules(first, rules, np.flatnonzero(used).astype(np.uint32))
+    sizes = lengths[symbols]
+    before = np.cumsum(sizes) - sizes
+    return table[np.arange(sizes.sum()) + np.repeat((np.cumsum(lengths) - lengths)[symbols] - before, sizes)]
+
+
 def read_range(shard, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a shard row, expanding only the symbols that cover them."""
     first, rules, lengths, symbols = shard["first_rule"], *_arrays(shard["rules"], shard["lengths"], shard["symbols"])

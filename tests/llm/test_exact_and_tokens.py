@@ -34,6 +34,22 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer):
         assert [np.frombuffer(x, "<u4").tolist() for x in memory.encode(ODD_TEXTS)] == whole(tokenizer, ODD_TEXTS)
 
 
+def test_only_words_with_other_signs_take_the_whole_way_through_the_tokenizer(tokenizer):
+    memory, asked = WordMemory(tokenizer), []
+    encode = memory._encode
+    memory._encode = lambda texts: asked.extend(texts) or encode(texts)
+    text = "Plain words, élan Übermut and 4 more: Grüße"
+    assert [np.frombuffer(x, "<u4").tolist() for x in memory.encode([text])] == whole(tokenizer, [text])
+    assert sorted(asked) == [" 4", ",", ":"]
+
+
+def test_words_met_lately_stay_known(tokenizer):
+    memory = WordMemory(tokenizer, words_kept=20)
+    for i in range(0, 200, 5):
+        memory.encode([" ".join(["often", *(f"w{n}" for n in range(i, i + 5))])])
+        assert b"often" in memory.known and len(memory.known) + len(memory.earlier) < 50
+
+
 def test_fuse_filter_misses_no_key():
     rng = np.random.default_rng(1)
     for n in (1, 2, 3, 10, 1000, 30_000):
@@ -71,6 +87,16 @@ def test_grammar_round_trip_and_ranges():
                 assert token_files.read_range(shard, start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_each_symbol_of_a_grammar_is_worked_out_once(monkeypatch):
+    ids = np.tile(np.arange(50, dtype=np.uint32), 400)
+    first, rules, symbols = token_files.build_grammar(ids)
+    replace, given = token_files._replace_rules, []
+    monkeypatch.setattr(token_files, "_replace_rules", lambda f, r, s: given.extend(s.tolist()) or replace(f, r, s))
+    twice = np.concatenate([symbols, symbols])
+    assert token_files.expand(first, rules, twice).tolist() == [*ids.tolist()] * 2
+    assert len(given) == len(set(given)) < len(twice)
+
+
 def test_token_files_hold_all_documents_in_order(spark, tokenizer):
     texts = dict(enumerate(ODD_TEXTS * 5))
     docs = spark.createDataFrame(list(texts.items())[::-1], "doc_id bigint, text string").repartition(3)
