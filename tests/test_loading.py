@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import loading
 from shoplens.schemas import EVENT_LINES
-from shoplens.sources.raw_lines import HEADER, accepted_events, parse_lines, rejected_lines
+from shoplens.sources.raw_lines import HEADER, accepted_events, parse_lines, read_event_files, rejected_lines
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import read_table
 
@@ -191,3 +191,16 @@ def test_a_line_is_parsed_once_for_all_checks(spark, capsys):
     rejected.explain()
     assert capsys.readouterr().out.count("from_csv(") == 1
     assert [(r.line_no, r.reject_reason) for r in rejected.orderBy("line_no").collect()] == [(n, "field_count") for n in range(3)]
+
+
+@pytest.mark.parametrize("source", ["lines", "files"])
+def test_parsing_stays_within_what_the_jvm_compiles(spark, tmp_path, capsys, source):
+    # HotSpot interprets methods of over 8,000 bytes for good, which takes several times as long.
+    if source == "lines":
+        parsed = parse_lines(spark.createDataFrame([], EVENT_LINES), "2019-10", "2020-02")
+    else:
+        (tmp_path / "events.csv").write_text(HEADER + "\n")
+        parsed = read_event_files(spark, str(tmp_path), "2019-10", "2020-02")
+    parsed.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
