@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.shared import store
+from shoplens.llm.shared import possible_rows, store
 from shoplens.llm.words import distinct_shingles, mix, overlap_table, overlaps, shingle_hashes, word_hashes
 
 SIMILARITY = 0.8
@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     signed = store(rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>").dropDuplicates(["key"]), "bands")
     members = shared_buckets(signed)
-    texts = store(rows.join(members.select("key"), "key", "left_semi").select("key", "text").dropDuplicates(["key"]), "texts")
+    # Most texts share no bucket and need no shuffle; the few of them that pass are never asked for.
+    texts = store(possible_rows(rows.select("key", "text"), members).dropDuplicates(["key"]), "texts")
     groups = near_groups(members, texts, similarity)
     ids = rows.select("doc_id", "key").join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "key").alias("component"))

@@ -9,6 +9,7 @@ import pytest
 
 from shoplens.llm import near_duplicates, paragraphs, words
 from shoplens.llm.components import connected_components
+from shoplens.llm.shared import possible_rows
 
 
 def plain_shingles(text):
@@ -80,6 +81,16 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_of_other_keys_are_left_out_without_a_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) as key")
+    keys = rows.where("id % 10 = 0").select("key")
+    found = possible_rows(rows, keys.union(keys))
+    ids = [r.id for r in found.collect()]
+    assert len(ids) == len(set(ids)) and set(range(0, 20_000, 10)) <= set(ids)
+    assert len(ids) < 2_000 + 18_000 * 0.1
+    assert found.columns == rows.columns and possible_rows(rows, keys.limit(0)).count() == 0
+
+
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     # Edited copies of one text, near the limit: many are near each other but not near the centre.
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
